@@ -59,29 +59,28 @@ def current_candles(candle_log: DataFrame, window_sec: int | None = 60, on_grid:
 
 
 class CandleTable:
-    """A versioned candle table on plain Parquet, keyed by ``(product_id, timestamp)``.
+    """A versioned candle table on plain Parquet, keyed by ``(window_sec, product_id, timestamp)``.
 
     Layout under ``root``::
 
-        log/batch_id=<n>/date=<yyyy-MM-dd>/   appended writes, each with write_seq
-        compacted/gen=<n>/date=<yyyy-MM-dd>/  resolved rows of the dates touched so far
-        manifest/gen=<n>/                      which log batches a compaction covers
+        log/window_sec=<w>/batch_id=<n>/date=<yyyy-MM-dd>/   appended writes with write_seq
+        compacted/gen=<g>/window_sec=<w>/date=<yyyy-MM-dd>/  resolved rows up to a batch
+        manifest/                                           (gen, through_batch) rows
 
     Reads take the newest compaction plus the log batches written after it
-    and resolve by key, so a reader never sees a half-written generation, and
-    old generations stay readable while a new one is written.  One writer is
-    assumed.  Filters on ``date`` prune both folders.
+    and resolve by key, so a reader never sees a half-written generation and
+    older generations stay readable while a new one is written.  One writer is
+    assumed.  Filters on ``window_sec`` and ``date`` prune both folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "ohlc", version: int = 1,
-                 window_sec: int = 60):
+    KEY = ["window_sec", "product_id", "timestamp"]
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "ohlc", version: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
         self.version = version
-        self.window_sec = window_sec
 
-    # -- paths -------------------------------------------------------------
     @property
     def log_path(self) -> str:
         return f"{self.root}/log"
@@ -104,60 +103,64 @@ class CandleTable:
         """Create an empty log with the declared schema when the table does not exist."""
         if not self._exists(self.log_path):
             schema = ("product_id STRING, timestamp BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, "
-                      "close DOUBLE, volume DOUBLE, vwap DOUBLE, write_seq BIGINT, batch_id BIGINT, date DATE")
+                      "close DOUBLE, volume DOUBLE, vwap DOUBLE, write_seq BIGINT, "
+                      "window_sec INT, batch_id BIGINT, date DATE")
             (self.spark.createDataFrame([], schema).write.mode("append")
-             .partitionBy("batch_id", "date").parquet(self.log_path))
+             .partitionBy("window_sec", "batch_id", "date").parquet(self.log_path))
         return self
 
-    # -- writes ------------------------------------------------------------
-    def upsert(self, candles: DataFrame, batch_id: int, seq_col: str | None = None) -> None:
+    def upsert(self, candles: DataFrame, batch_id: int, window_sec: int | None = None,
+               seq_col: str | None = None) -> None:
         """Append one batch of candle writes.
 
-        ``seq_col`` orders writes inside the batch (the newest wins); without
-        it every row gets ``write_seq = batch_id`` and duplicate keys inside
-        the batch keep the largest values, deterministically.  Writing the
-        same ``batch_id`` again replaces that batch with the same rows, so a
-        replayed flush changes nothing.
+        ``candles`` carries ``window_sec`` or all rows get ``window_sec``.
+        ``seq_col`` orders writes (the newest wins); without it every row gets
+        ``write_seq = batch_id`` and duplicate keys inside the batch keep their
+        largest values, deterministically.  Writing the same ``batch_id`` again
+        replaces that batch with the same rows, so a replayed flush changes
+        nothing.
         """
         self.create_if_absent()
         df = clean_candles(candles)
+        if window_sec is not None:
+            df = df.withColumn("window_sec", F.lit(window_sec).cast("int"))
         if seq_col is None:
-            df = df.withColumn("write_seq", F.lit(batch_id).cast("bigint"))
-            df = df.groupBy("product_id", "timestamp").agg(
-                *[F.max(c).alias(c) for c in VALUE_COLUMNS], F.max("write_seq").alias("write_seq"))
+            df = (df.groupBy(*self.KEY)
+                  .agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS])
+                  .withColumn("write_seq", F.lit(batch_id).cast("bigint")))
         elif seq_col != "write_seq":
             df = df.withColumnRenamed(seq_col, "write_seq")
         df = df.select(*CANDLE_COLUMNS, F.col("write_seq").cast("bigint"),
+                       F.col("window_sec").cast("int"),
                        F.lit(batch_id).cast("bigint").alias("batch_id"),
                        F.to_date(F.timestamp_millis("timestamp")).alias("date"))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "date").parquet(self.log_path))
+         .partitionBy("window_sec", "batch_id", "date").parquet(self.log_path))
 
     def _manifest(self):
         if not self._exists(self.manifest_path):
             return None
-        rows = (self.spark.read.parquet(self.manifest_path)
-                .orderBy(F.col("gen").desc()).limit(1).collect())
+        rows = self.spark.read.parquet(self.manifest_path).orderBy(F.col("gen").desc()).limit(1).collect()
         return rows[0] if rows else None
 
     def compact(self) -> None:
         """Resolve every write so far into a new compacted generation.
 
-        The new generation is written to its own folder before the manifest
-        names it, so concurrent readers keep using the previous one.
+        The generation is written to its own folder before the manifest names
+        it, so readers keep using the previous one until it is complete.
         """
-        current = self.read(with_seq=True)
-        batches = self.spark.read.parquet(self.log_path).agg(F.max("batch_id")).collect()[0][0]
-        if batches is None:
+        last_batch = self.spark.read.parquet(self.log_path).agg(F.max("batch_id")).collect()[0][0]
+        if last_batch is None:
             return
+        current = self.read(with_seq=True)
         previous = self._manifest()
         gen = previous["gen"] + 1 if previous is not None else 1
         (current.withColumn("date", F.to_date(F.timestamp_millis("timestamp")))
-         .write.mode("overwrite").partitionBy("date").parquet(f"{self.compacted_path}/gen={gen}"))
-        (self.spark.createDataFrame([(gen, int(batches))], "gen LONG, through_batch LONG")
+         .write.mode("overwrite").partitionBy("window_sec", "date")
+         .parquet(f"{self.compacted_path}/gen={gen}"))
+        (self.spark.createDataFrame([(gen, int(last_batch))], "gen LONG, through_batch LONG")
          .write.mode("append").parquet(self.manifest_path))
 
-    # -- reads -------------------------------------------------------------
     def raw_writes(self) -> DataFrame:
         self.create_if_absent()
         log = self.spark.read.parquet(self.log_path)
@@ -168,11 +171,16 @@ class CandleTable:
         compacted = self.spark.read.parquet(f"{self.compacted_path}/gen={manifest['gen']}")
         return log.unionByName(compacted)
 
-    def read(self, with_seq: bool = False) -> DataFrame:
-        """Current rows: newest write per ``(product_id, timestamp)``."""
-        writes = self.raw_writes().select(*CANDLE_COLUMNS, "write_seq")
-        resolved = latest_by_key(writes, ["product_id", "timestamp"], keep_seq=True)
-        cols = CANDLE_COLUMNS + (["write_seq"] if with_seq else [])
+    def read(self, window_sec: int | None = None, with_seq: bool = False) -> DataFrame:
+        """Current rows: the newest write per key, for one window size or all."""
+        writes = self.raw_writes()
+        if window_sec is not None:
+            writes = writes.filter(F.col("window_sec") == window_sec)
+        writes = writes.select(*self.KEY, *VALUE_COLUMNS, "write_seq")
+        resolved = latest_by_key(writes, self.KEY, keep_seq=True)
+        cols = ["window_sec"] + CANDLE_COLUMNS + (["write_seq"] if with_seq else [])
+        if window_sec is not None:
+            cols = cols[1:]
         return resolved.select(*cols)
 
 
