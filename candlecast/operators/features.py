@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlecast.functions.timecols import calendar_columns
 from candlecast.operators import indicators as ind
-from candlecast.operators.smoothing import add_recursive_indicators
+from candlecast.operators.smoothing import add_recursive_indicators, needed_halo
 from candlecast.operators.indicators import FEATURE_ORDER
 
 DEFAULT_PERIODS = {
@@ -22,23 +22,34 @@ DEFAULT_PERIODS = {
 FIRST_COMPLETE_ROW = 33
 
 
-def add_features(filled: DataFrame, n_candles_into_future: int = 5, periods: dict | None = None,
+def required_halo(periods: dict | None = None, n_candles_into_future: int = 5) -> int:
+    """Halo rows a blocked series needs for these periods (window look-back and smoother restarts)."""
+    p = dict(DEFAULT_PERIODS, **(periods or {}))
+    smoothers = [p["rsi"], p["atr"], p["adx"], (max(p["macd"][:2]) + 1) / 2, (p["macd"][2] + 1) / 2]
+    windows = [p["mom"], p["roc"], sum(p["stoch"]), max(p["ultosc"]) + 1, p["mfi"] + 1,
+               p["stddev"][0], n_candles_into_future]
+    return max(needed_halo([max(2.0, x) for x in smoothers]), max(windows) + 1)
+
+
+def add_features(blocked: DataFrame, n_candles_into_future: int = 5, periods: dict | None = None,
                  keys: list[str] | None = None) -> DataFrame:
-    """Append the 18 features to a filled series that carries ``row_index``.
+    """Append the 18 features to a blocked filled series (halo rows included).
 
-    Window indicators are computed first (one exchange and sort per series
-    key), then the recursive ones in one pass per series that passes every
-    column through.
+    The recursive indicators run first, in one pass per block that passes
+    every column through; the window indicators then reuse the same
+    ``(product, block)`` partitioning, so the whole transform has no
+    exchange of grid rows beyond the layout's own.
     """
     p = dict(DEFAULT_PERIODS, **(periods or {}))
-    keys = keys or ["product_id"]
+    keys = keys or ["product_id", "block"]
+    df = add_recursive_indicators(blocked, ("RSI", "MACD", "ATR", "ADX"), keys=keys,
+                                  params={"rsi": p["rsi"], "macd": p["macd"], "atr": p["atr"], "adx": p["adx"]})
     cal = calendar_columns("timestamp")
-    df = filled.select(
+    df = df.select(
         "*",
         ind.momentum(p["mom"], keys).alias("MOM"),
         ind.rate_of_change(p["roc"], keys).alias("ROC"),
         ind.rolling_stddev(p["stddev"][0], p["stddev"][1], keys).alias("STDDEV"),
-        ind.on_balance_volume(keys).alias("OBV"),
         ind.force_index(keys).alias("FI"),
         ind.last_observed_target(n_candles_into_future, keys).alias("last_observed_target"),
         *[v.alias(k) for k, v in cal.items()],
@@ -46,8 +57,7 @@ def add_features(filled: DataFrame, n_candles_into_future: int = 5, periods: dic
     df = ind.add_stochastic(df, *p["stoch"], keys=keys)
     df = ind.add_ultimate_oscillator(df, *p["ultosc"], keys=keys)
     df = ind.add_money_flow_index(df, p["mfi"], keys=keys)
-    df = add_recursive_indicators(df, ("RSI", "MACD", "ATR", "ADX"), keys=keys,
-                                  params={"rsi": p["rsi"], "macd": p["macd"], "atr": p["atr"], "adx": p["adx"]})
+    df = ind.add_on_balance_volume(df, keys=keys)
     return df
 
 
@@ -70,11 +80,15 @@ class FeatureEngineering(Transformer, DefaultParamsReadable, DefaultParamsWritab
         self._setDefault(nCandlesIntoFuture=5, periodsJson="{}")
         self._set(**self._input_kwargs)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def periods(self) -> dict:
         import json
-        periods = {k: tuple(v) if isinstance(v, list) else v
-                   for k, v in json.loads(self.getOrDefault(self.periodsJson)).items()}
-        return add_features(dataset, self.getOrDefault(self.nCandlesIntoFuture), periods)
+        return {k: tuple(v) if isinstance(v, list) else v
+                for k, v in json.loads(self.getOrDefault(self.periodsJson)).items()}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """``dataset`` is a blocked filled series; the result keeps its own rows only."""
+        out = add_features(dataset, self.getOrDefault(self.nCandlesIntoFuture), self.periods())
+        return out.filter(~F.col("is_halo"))
 
 
 def feature_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:

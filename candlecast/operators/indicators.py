@@ -1,11 +1,13 @@
 """Technical indicators with a bounded look-back, as window expressions on a filled series.
 
-Input is a gap-filled series (see :func:`candlecast.operators.series.fill_gaps`)
-with ``row_index`` (0 at each product's first row).  Every indicator here is a
-built-in window aggregate over ``partitionBy(product_id).orderBy(timestamp)``
-frames, so all of them share one exchange and one sort and run inside
-whole-stage code generation.  Rows before an indicator's first defined row
-are NULL.
+Input is a blocked gap-filled series (see
+:func:`candlecast.operators.series.fill_gaps_blocked`) with ``row_index`` (0
+at each product's first row), ``block`` and ``is_halo``.  Every indicator
+here is a built-in window aggregate over ``partitionBy(product_id, block)
+.orderBy(timestamp)`` frames: all of them share the layout's exchange, each
+window group is one block plus its halo (bounded, never a whole product),
+and the halo supplies the look-back of the block's first rows.  Rows before
+an indicator's first defined row are NULL.
 
 "Zero" in an edge rule means exactly zero unless the rule names a threshold.
 """
@@ -20,8 +22,12 @@ FEATURE_ORDER = ["RSI", "MOM", "MACD", "MACD_signal", "ADX", "ROC", "STOCH_slowk
                  "day_of_week", "hour_of_day", "minute_of_hour"]
 
 
+# Window partitions of a blocked series: one series block plus its halo rows.
+SERIES_KEYS = ["product_id", "block"]
+
+
 def _w(keys: list[str] | None = None):
-    return Window.partitionBy(*(keys or ["product_id"])).orderBy("timestamp")
+    return Window.partitionBy(*(keys or SERIES_KEYS)).orderBy("timestamp")
 
 
 def _last(n: int, keys=None):
@@ -48,28 +54,34 @@ def force_index(keys=None) -> Column:
     return F.col("volume") * (F.col("close") - F.lag("close", 1).over(_w(keys)))
 
 
-def on_balance_volume(keys=None) -> Column:
-    """OBV: starts at ``v[0]``; adds volume on a higher close, subtracts it on a lower one."""
-    w = _w(keys)
-    prev = F.lag("close", 1).over(w)
-    first = F.lag("timestamp", 1).over(w).isNull()
-    signed = (F.when(first, F.col("volume"))
-              .when(F.col("close") > prev, F.col("volume"))
-              .when(F.col("close") < prev, -F.col("volume"))
-              .otherwise(F.lit(0.0)))
-    return F.sum(signed).over(w.rowsBetween(Window.unboundedPreceding, 0))
-
-
 def signed_volume(keys=None) -> Column:
-    w = _w(keys)
-    prev = F.lag("close", 1).over(w)
-    first = F.lag("timestamp", 1).over(w).isNull()
-    return (F.when(first, F.col("volume"))
+    """``v[0]`` on the first row, then +v on a higher close, -v on a lower one, else 0."""
+    prev = F.lag("close", 1).over(_w(keys))
+    return (F.when(F.col("row_index") == 0, F.col("volume"))
             .when(F.col("close") > prev, F.col("volume"))
             .when(F.col("close") < prev, -F.col("volume"))
             .otherwise(F.lit(0.0)))
 
 
+def add_on_balance_volume(df: DataFrame, keys=None) -> DataFrame:
+    """OBV: running total of signed volume from the series' first row.
+
+    Within a block it is a running window sum over the block's own rows;
+    the total of all earlier blocks comes from a small per-block table
+    (one row per block) whose running sum is joined back on the block key.
+    """
+    keys = keys or SERIES_KEYS
+    series = keys[:-1]
+    df = df.withColumn("__sv", signed_volume(keys))
+    own = F.when(~F.col("is_halo"), F.col("__sv")).otherwise(F.lit(0.0))
+    local = F.sum(own).over(_w(keys).rowsBetween(Window.unboundedPreceding, 0))
+    totals = df.filter(~F.col("is_halo")).groupBy(*keys).agg(F.sum("__sv").alias("__tot"))
+    earlier = Window.partitionBy(*series).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, F.coalesce(F.sum("__tot").over(earlier), F.lit(0.0)).alias("__before"))
+    out = df.withColumn("__local", local).join(totals, keys, "left")
+    return out.withColumn("OBV", F.col("__before") + F.col("__local")).drop("__sv", "__local", "__before")
+
+
 def rolling_stddev(n: int = 5, nbdev: float = 1.0, keys=None) -> Column:
     """STDDEV: ``nbdev * sqrt(var_pop(last n closes))`` from row n-1; 0 when the variance < 1e-8."""
     var = F.var_pop("close").over(_last(n, keys))

@@ -14,30 +14,44 @@ from pyspark.sql import functions as F
 from candlecast.functions.timecols import DAY_MS, ms_to_timestamp
 from candlecast.operators.candles import CANDLE_COLUMNS
 
-# Longest run of grid rows produced from one exploded array; longer gaps are
-# expanded in several arrays so that one long gap never builds one huge array.
-GAP_CHUNK_ROWS = 1440
+# Series are laid out in blocks of grid rows keyed by (series key, block) so
+# that no task or window group ever holds a whole product history.  Each block
+# also carries ``halo`` rows copied from the end of the previous block, which
+# give window frames and restarted smoothers their look-back.  A block plus
+# its halo stays under Spark's in-memory window buffer (4096 rows).
+BLOCK_ROWS = 3200
+HALO_ROWS = 800
+SHORT_HALO_ROWS = 64
 
 
 def _by(keys: list[str]):
     return Window.partitionBy(*keys).orderBy("timestamp")
 
 
-def fill_gaps(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
-              keys: list[str] | None = None, with_row_index: bool = False) -> DataFrame:
-    """One row per grid step from each series' first to last candle.
+def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
+                      keys: list[str] | None = None, block_rows: int = BLOCK_ROWS,
+                      halo_rows: int = HALO_ROWS, ahead_rows: int = 0) -> DataFrame:
+    """Gap-filled series laid out in ``(key, block)`` partitions with halo rows.
 
-    ``keys`` name a series (default ``product_id``; ``[product_id, split]``
-    fills each split on its own).  A missing or NULL close takes the previous
-    close; missing or NULL open, high, low and vwap take that close; missing
-    or NULL volume is 0.  ``is_filled`` marks rows that had no candle and
-    ``datetime`` is the UTC instant.  ``include_last=False`` drops each
-    series' last row.  Input times must lie on the grid.
-
-    The only exchange is on the series key, shared with the window
-    operators that follow.  Gaps are expanded in bounded chunks.
+    Output columns: the series keys, ``timestamp``, the candle values,
+    ``is_filled``, ``row_index`` (0 at the series' first row), ``block``
+    (``row_index // block_rows``), ``is_halo`` (a copy of one of the last
+    ``halo_rows`` rows of the previous block, or of the first ``ahead_rows``
+    rows of the next block) and ``series_rows`` (rows in the whole series).  Rows are hash-partitioned on
+    ``(key, block)``; window operators over ``partitionBy(key, block)``
+    reuse that exchange.
+
+    Fill rules: a missing or NULL close takes the previous close; missing or
+    NULL open, high, low and vwap take that close; missing or NULL volume is
+    0.  Input times must lie on the grid.
+
+    The window that finds each candle's successor runs over the sparse
+    candles.  Each gap is cut into block-aligned pieces and only those
+    pieces are shuffled; the grid rows are generated after the exchange, at
+    most one block per array.
     """
     keys = keys or ["product_id"]
+    B, H = block_rows, halo_rows
     w = _by(keys)
     whole = Window.partitionBy(*keys)
     sparse = candles.select(
@@ -47,32 +61,70 @@ def fill_gaps(candles: DataFrame, step_ms: int = 60_000, include_last: bool = Tr
         F.min("timestamp").over(whole).alias("__first"),
         F.max("timestamp").over(whole).alias("__last"),
     )
-    n_rows = ((F.coalesce(F.col("__next"), F.col("timestamp") + step_ms) - F.col("timestamp")) / step_ms).cast("long")
-    chunks = sparse.withColumn("__n", n_rows).withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("__n") - 1) / GAP_CHUNK_ROWS).cast("long"))))
-    lo = F.col("__chunk") * GAP_CHUNK_ROWS
-    hi = F.least(lo + GAP_CHUNK_ROWS, F.col("__n")) - 1
-    rows = chunks.withColumn("__k", F.explode(F.sequence(lo, hi)))
-    filled = F.col("__k") > 0
+    r0 = ((F.col("timestamp") - F.col("__first")) / step_ms).cast("long")
+    seg_end = ((F.coalesce(F.col("__next"), F.col("timestamp") + step_ms) - F.col("__first")) / step_ms).cast("long") - 1
+    seg = sparse.withColumn("__r0", r0).withColumn("__r1", seg_end)
+    blk = F.explode(F.sequence((F.col("__r0") / B).cast("long"), (F.col("__r1") / B).cast("long")))
+    seg = seg.withColumn("__b", blk)
+    lo = F.greatest(F.col("__r0"), F.col("__b") * B)
+    hi = F.least(F.col("__r1"), F.col("__b") * B + (B - 1))
+    pieces = F.array(
+        F.struct(F.col("__b").alias("block"), lo.alias("lo"), hi.alias("hi"), F.lit(False).alias("is_halo")),
+        F.struct((F.col("__b") + 1).alias("block"), F.greatest(lo, F.col("__b") * B + (B - H)).alias("lo"),
+                 hi.alias("hi"), F.lit(True).alias("is_halo")),
+        F.struct((F.col("__b") - 1).alias("block"), lo.alias("lo"),
+                 F.least(hi, F.col("__b") * B + (ahead_rows - 1)).alias("hi"), F.lit(True).alias("is_halo")),
+    )
+    seg = (seg.select("*", F.explode(pieces).alias("__p"))
+           .filter((F.col("__p.lo") <= F.col("__p.hi")) & (F.col("__p.block") >= 0)))
+    if not include_last:
+        seg = seg.withColumn("__last", F.col("__last") - step_ms)
+    seg = seg.select(*keys, "open", "high", "low", "volume", "vwap", "__close", "__first", "__last", "__r0",
+                     F.col("__p.block").alias("block"), F.col("__p.lo").alias("__lo"),
+                     F.col("__p.hi").alias("__hi"), F.col("__p.is_halo").alias("is_halo"))
+    # The pieces are small but expand to every grid row after this exchange, so
+    # the partition count is pinned: adaptive execution must not coalesce it
+    # by the pieces' size.
+    parts = int(candles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seg = seg.repartition(parts, *keys, "block")
+    rows = seg.withColumn("row_index", F.explode(F.sequence("__lo", "__hi")))
+    filled = F.col("row_index") != F.col("__r0")
     close = F.col("__close")
 
     def value(c: str) -> Column:
         return F.when(filled, close).otherwise(F.coalesce(F.col(c), close)).alias(c)
 
+    ts = F.col("__first") + F.col("row_index") * step_ms
     out = rows.select(
-        *keys,
-        (F.col("timestamp") + F.col("__k") * step_ms).alias("timestamp"),
+        *keys, ts.alias("timestamp"),
         value("open"), value("high"), value("low"), close.alias("close"),
         F.when(filled, F.lit(0.0)).otherwise(F.coalesce(F.col("volume"), F.lit(0.0))).alias("volume"),
-        value("vwap"),
-        "__first", "__last", filled.alias("is_filled"),
+        value("vwap"), filled.alias("is_filled"), "row_index", "block", "is_halo",
+        ((F.col("__last") - F.col("__first")) / step_ms + 1).cast("long").alias("series_rows"),
     )
-    if not include_last:
-        out = out.filter(F.col("timestamp") < F.col("__last"))
+    return out.filter(F.col("row_index") < F.col("series_rows"))
+
+
+def own_rows(blocked: DataFrame) -> DataFrame:
+    """Drop halo copies and the layout columns, leaving one row per grid step."""
+    return blocked.filter(~F.col("is_halo")).drop("block", "is_halo", "series_rows")
+
+
+def fill_gaps(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
+              keys: list[str] | None = None, with_row_index: bool = False) -> DataFrame:
+    """One row per grid step from each series' first to last candle, with ``datetime``.
+
+    ``keys`` name a series (default ``product_id``; ``[product_id, split]``
+    fills each split on its own).  See :func:`fill_gaps_blocked` for the fill
+    rules and the layout; ``include_last=False`` drops each series' last row.
+    """
+    keys = keys or ["product_id"]
+    blocked = fill_gaps_blocked(candles, step_ms, include_last, keys, halo_rows=0)
+    out = own_rows(blocked)
     cols = [*keys, *[c for c in CANDLE_COLUMNS if c not in keys],
             ms_to_timestamp("timestamp").alias("datetime"), "is_filled"]
     if with_row_index:
-        cols.append(((F.col("timestamp") - F.col("__first")) / step_ms).cast("long").alias("row_index"))
+        cols.append("row_index")
     return out.select(*cols)
 
 
@@ -85,8 +137,12 @@ def check_horizon(window_sec: int, prediction_window_sec: int) -> int:
 
 
 def forward_return(filled: DataFrame, h: int, keys: list[str] | None = None, keep_null: bool = False) -> DataFrame:
-    """``target = close[t+h] / close[t] - 1``; rows without a target are dropped unless ``keep_null``."""
-    keys = keys or ["product_id"]
+    """``target = close[t+h] / close[t] - 1``; rows without a target are dropped unless ``keep_null``.
+
+    On a blocked series (``keys`` ending in ``block``) the layout must carry
+    at least ``h`` rows of look-ahead halo.
+    """
+    keys = keys or ["product_id", "block"]
     target = F.try_subtract(F.try_divide(F.lead("close", h).over(_by(keys)), F.col("close")), F.lit(1.0))
     out = filled.withColumn("target", target)
     return out if keep_null else out.filter(F.col("target").isNotNull())
@@ -94,7 +150,7 @@ def forward_return(filled: DataFrame, h: int, keys: list[str] | None = None, kee
 
 def trailing_return(col: str, h: int, keys: list[str] | None = None) -> Column:
     """``close[t] / close[t-h] - 1``; NULL when the earlier close is 0 or missing."""
-    keys = keys or ["product_id"]
+    keys = keys or ["product_id", "block"]
     return F.try_subtract(F.try_divide(F.col(col), F.lag(col, h).over(_by(keys))), F.lit(1.0))
 
 
@@ -105,24 +161,18 @@ def time_split(candles: DataFrame, last_n_days_to_test: int = 7) -> DataFrame:
 
 
 def time_series_folds(grid: DataFrame, k: int = 3, gap: int = 0) -> DataFrame:
-    """Expanding folds per product over a filled grid (``product_id, timestamp``).
+    """Expanding folds per series over a filled grid (``product_id, timestamp, row_index, series_rows``).
 
     With ``n`` rows and ``m = n // (k+1)``, fold ``i`` tests rows
     ``n-(k-i)m .. n-(k-i-1)m-1`` and trains on rows ``< n-(k-i)m-gap``.  Row
-    numbers come from the grid (no global numbering); each row is expanded
-    only into the folds it belongs to.
+    numbers come from the grid (no global numbering or sort); each row is
+    expanded only into the folds it belongs to.
     """
-    whole = Window.partitionBy("product_id")
-    first = F.min("timestamp").over(whole)
-    last = F.max("timestamp").over(whole)
-    step = 60_000
-    g = grid.select("product_id", "timestamp",
-                    ((F.col("timestamp") - first) / step).cast("long").alias("r"),
-                    ((last - first) / step + 1).cast("long").alias("n"))
+    g = grid.select("product_id", "timestamp", F.col("row_index").alias("r"), F.col("series_rows").alias("n"))
     g = g.withColumn("m", (F.col("n") / (k + 1)).cast("long"))
     start = F.col("n") - k * F.col("m")
     test_fold = F.when((F.col("m") > 0) & (F.col("r") >= start), ((F.col("r") - start) / F.col("m")).cast("int"))
-    # Train folds: i with r < n - (k - i) m - gap, i.e. i > k - (n - r - gap) / m.
+    # Train folds: every i with r < n - (k - i) m - gap, i.e. i > k - (n - r - gap) / m.
     lowest = F.greatest(F.lit(0), (F.floor(F.lit(k) - (F.col("n") - F.col("r") - gap) / F.col("m")) + 1).cast("int"))
     train_folds = F.when((F.col("m") > 0) & (lowest <= k - 1), F.sequence(lowest, F.lit(k - 1)))
     tests = g.filter(test_fold.isNotNull()).select("product_id", test_fold.alias("fold"), "timestamp",

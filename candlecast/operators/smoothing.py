@@ -1,11 +1,22 @@
 """Recursive indicators (RSI, MACD, ATR, ADX) whose value feeds on its own previous value.
 
-A window frame cannot read its own previous output, so these run in one
-Arrow-batched ``applyInPandas`` pass per series.  Every smoother is an affine
-recurrence ``y[t] = a[t] * y[t-1] + b[t]``; the pass evaluates it with a
-vectorised prefix scan over composed affine maps (``log2(n)`` NumPy sweeps),
-never a Python loop per row.  Seeds (the mean of the first values) are set
-by a map with ``a = 0``; a held value is a map with ``a = 1, b = 0``.
+A window frame cannot read its own previous output, so these run in an
+Arrow-batched ``applyInPandas`` pass over the blocks of a blocked series
+(:func:`candlecast.operators.series.fill_gaps_blocked`): one group is one
+block plus its halo, never a whole product.  Every smoother is an affine
+recurrence ``y[t] = a[t] * y[t-1] + b[t]``, evaluated with a vectorised
+prefix scan over composed affine maps (``log2(n)`` NumPy sweeps), never a
+Python loop per row.  Seeds (the mean of the first values) are maps with
+``a = 0``; a held value is a map with ``a = 1, b = 0``.
+
+Block 0 starts at the series' first row and computes the seeds exactly.
+Later blocks restart the smoothers at the start of their halo: every
+smoother except ADX forgets its state geometrically (``a <= 1 - 1/n``), so
+after a halo of ``K`` rows the restart error is below ``a**K`` of the value
+(``< 1e-20`` for the layout's halo at default periods).  ADX can be *held*
+through arbitrarily long flat stretches, so its value is carried exactly:
+each block reports its composed map ``ADX_end = P * ADX_start + Q`` and a
+scan over the small per-block table gives every block its start value.
 
 "Zero" for the ADX and RSI guards means a magnitude below 1e-8.
 """
@@ -15,6 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ZERO = 1e-8
 OUTPUTS = {"RSI": ["RSI"], "MACD": ["MACD", "MACD_signal"], "ATR": ["ATR"], "ADX": ["ADX"]}
@@ -46,45 +58,59 @@ def _seeded(x: np.ndarray, seed_row: int, seed: float, a_rest: float, b_rest: np
     return out
 
 
-def wilder(x: np.ndarray, n: int, seed_row: int) -> np.ndarray:
-    """Wilder smoothing: seed = mean of the n values ending at ``seed_row``; ``y = (y (n-1) + x) / n``."""
+def needed_halo(periods: list[int], tolerance: float = 1e-20) -> int:
+    """Halo rows after which a restarted smoother of any of ``periods`` is within ``tolerance``."""
+    worst = max(periods)
+    decay = -np.log(1.0 - 1.0 / worst) if worst > 1 else 1.0
+    return int(np.ceil(-np.log(tolerance) / decay)) + 2
+
+
+def wilder(x: np.ndarray, n: int, seed_row: int, restart: bool = False) -> np.ndarray:
+    """Wilder smoothing: seed = mean of the n values ending at ``seed_row``; ``y = (y (n-1) + x) / n``.
+
+    With ``restart`` the recurrence starts at ``seed_row`` from ``x[seed_row]``.
+    """
     if seed_row >= len(x):
         return np.full(len(x), np.nan)
-    seed = float(np.mean(x[seed_row - n + 1:seed_row + 1]))
+    seed = float(x[seed_row]) if restart else float(np.mean(x[seed_row - n + 1:seed_row + 1]))
     return _seeded(x, seed_row, seed, (n - 1) / n, x / n)
 
 
-def ema(x: np.ndarray, n: int, seed_row: int, seed_len: int | None = None) -> np.ndarray:
+def ema(x: np.ndarray, n: int, seed_row: int, seed_len: int | None = None, restart: bool = False) -> np.ndarray:
     """EMA with ``k = 2 / (n + 1)``: seed = mean of ``seed_len`` values ending at ``seed_row``."""
     if seed_row >= len(x):
         return np.full(len(x), np.nan)
     m = seed_len or n
-    seed = float(np.mean(x[seed_row - m + 1:seed_row + 1]))
+    seed = float(x[seed_row]) if restart else float(np.mean(x[seed_row - m + 1:seed_row + 1]))
     k = 2.0 / (n + 1)
     return _seeded(x, seed_row, seed, 1.0 - k, x * k)
 
 
 def _prev(x: np.ndarray) -> np.ndarray:
     out = np.empty_like(x)
-    out[0] = np.nan
-    out[1:] = x[:-1]
+    if len(x):
+        out[0] = np.nan
+        out[1:] = x[:-1]
     return out
 
 
 def true_range(h: np.ndarray, l: np.ndarray, c: np.ndarray) -> np.ndarray:
     c1 = _prev(c)
     tr = np.maximum(h - l, np.maximum(np.abs(h - c1), np.abs(l - c1)))
-    tr[0] = np.nan
+    if len(tr):
+        tr[0] = np.nan
     return tr
 
 
-def rsi(c: np.ndarray, n: int = 14) -> np.ndarray:
+def rsi(c: np.ndarray, n: int = 14, restart: bool = False) -> np.ndarray:
     diff = c - _prev(c)
     gain = np.where(diff > 0, diff, 0.0)
     loss = np.where(diff < 0, -diff, 0.0)
-    gain[0] = loss[0] = np.nan
-    g = wilder(gain, n, n)
-    l_ = wilder(loss, n, n)
+    if len(c):
+        gain[0] = loss[0] = np.nan
+    start = 1 if restart else n
+    g = wilder(gain, n, start, restart)
+    l_ = wilder(loss, n, start, restart)
     total = g + l_
     with np.errstate(invalid="ignore", divide="ignore"):
         out = np.where(np.abs(total) < ZERO, 0.0, 100.0 * g / total)
@@ -92,36 +118,37 @@ def rsi(c: np.ndarray, n: int = 14) -> np.ndarray:
     return out
 
 
-def atr(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14) -> np.ndarray:
+def atr(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14, restart: bool = False) -> np.ndarray:
     tr = true_range(h, l, c)
     if n == 1:
         return tr
-    return wilder(tr, n, n)
+    return wilder(tr, n, 1 if restart else n, restart)
 
 
-def macd(c: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> tuple[np.ndarray, np.ndarray]:
+def macd(c: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9,
+         restart: bool = False) -> tuple[np.ndarray, np.ndarray]:
     if slow < fast:
         fast, slow = slow, fast
-    start = slow - 1
-    fast_ema = ema(c, fast, start, fast)
-    slow_ema = ema(c, slow, start, slow)
+    start = 0 if restart else slow - 1
+    fast_ema = ema(c, fast, start, fast, restart)
+    slow_ema = ema(c, slow, start, slow, restart)
     line = fast_ema - slow_ema
-    first = start + signal - 1
     sig = np.full(len(c), np.nan)
+    if restart:
+        sig = ema(line, signal, 0, restart=True)
+        return line, sig
+    first = start + signal - 1
     if first < len(c):
-        sig_part = ema(line[start:], signal, signal - 1)
-        sig[start:] = sig_part
+        sig[start:] = ema(line[start:], signal, signal - 1)
     line = line.copy()
     line[:first] = np.nan
     sig[:first] = np.nan
     return line, sig
 
 
-def adx(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14) -> np.ndarray:
-    size = len(c)
-    out = np.full(size, np.nan)
-    if size <= 2 * n - 1:
-        return out
+def directional_index(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14,
+                      restart: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """DX per row and whether it was defined (non-zero true-range and DI sums)."""
     up = h - _prev(h)
     dn = _prev(l) - l
     plus_dm = np.where((up > dn) & (up > 0), up, 0.0)
@@ -129,7 +156,9 @@ def adx(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14) -> np.ndarray:
     tr = true_range(h, l, c)
 
     def smoothed(x: np.ndarray) -> np.ndarray:
-        seed = float(np.sum(x[1:n]))
+        if restart:
+            return _seeded(x, 1, float(x[1]) if len(x) > 1 else np.nan, 1.0 - 1.0 / n, x)
+        seed = float(np.sum(x[1:n])) if len(x) >= n else np.nan
         return _seeded(x, n - 1, seed, 1.0 - 1.0 / n, x)
 
     s_tr, s_plus, s_minus = smoothed(tr), smoothed(plus_dm), smoothed(minus_dm)
@@ -141,16 +170,41 @@ def adx(h: np.ndarray, l: np.ndarray, c: np.ndarray, n: int = 14) -> np.ndarray:
     valid = (np.abs(s_tr) >= ZERO) & (np.abs(di_sum) >= ZERO)
     dx = np.where(valid, dx, 0.0)
     dx[np.isnan(s_tr)] = np.nan
+    return dx, valid
+
+
+def adx_block_maps(dx: np.ndarray, valid: np.ndarray, row_index: np.ndarray, own: np.ndarray,
+                   n: int = 14) -> tuple[np.ndarray, np.ndarray]:
+    """Per own row, ``(P, Q)`` with ``ADX = P * ADX_at_block_start + Q``.
+
+    ``P`` and ``Q`` compose the row maps from the block's first own row:
+    ``a = (n-1)/n, b = DX/n`` where DX is defined, ``a = 1, b = 0`` (held)
+    where it is not, and the seed map ``a = 0, b = mean(DX[n..2n-1])`` on
+    row ``2n-1``.  Halo rows get NaN.
+    """
+    size = len(dx)
+    P = np.full(size, np.nan)
+    Q = np.full(size, np.nan)
+    idx = np.flatnonzero(own)
+    if len(idx) == 0:
+        return P, Q
+    first = idx[0]
+    a = np.where(valid, (n - 1) / n, 1.0)[first:]
+    b = np.where(valid, dx / n, 0.0)[first:]
+    ri = row_index[first:]
     seed_row = 2 * n - 1
-    seed = float(np.mean(dx[n:seed_row + 1]))
-    a = np.where(valid, (n - 1) / n, 1.0)
-    b = np.where(valid, dx / n, 0.0)
-    b[np.isnan(dx)] = np.nan
-    a_part = a[seed_row:].copy()
-    b_part = b[seed_row:].copy()
-    a_part[0], b_part[0] = 0.0, seed
-    out[seed_row:] = affine_scan(a_part, b_part)
-    return out
+    before = ri < seed_row
+    a = np.where(before, 1.0, a)
+    b = np.where(before, 0.0, b)
+    at_seed = np.flatnonzero(ri == seed_row)
+    if len(at_seed):
+        local = at_seed[0] + first
+        window = dx[local - n + 1:local + 1]
+        a[at_seed[0]] = 0.0
+        b[at_seed[0]] = float(np.mean(window)) if len(window) == n else np.nan
+    P[first:] = affine_scan(a, np.zeros_like(a), 1.0)
+    Q[first:] = affine_scan(a, b, 0.0)
+    return P, Q
 
 
 def _compute(pdf: pd.DataFrame, which: tuple[str, ...], params: dict) -> pd.DataFrame:
@@ -158,32 +212,52 @@ def _compute(pdf: pd.DataFrame, which: tuple[str, ...], params: dict) -> pd.Data
     h = pdf["high"].to_numpy(dtype="float64", na_value=np.nan)
     l = pdf["low"].to_numpy(dtype="float64", na_value=np.nan)
     c = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
+    ri = pdf["row_index"].to_numpy(dtype="int64")
+    restart = len(ri) > 0 and ri[0] != 0
     if "RSI" in which:
-        pdf["RSI"] = rsi(c, params.get("rsi", 14))
+        pdf["RSI"] = rsi(c, params.get("rsi", 14), restart)
     if "MACD" in which:
-        pdf["MACD"], pdf["MACD_signal"] = macd(c, *params.get("macd", (12, 26, 9)))
+        pdf["MACD"], pdf["MACD_signal"] = macd(c, *params.get("macd", (12, 26, 9)), restart=restart)
     if "ATR" in which:
-        pdf["ATR"] = atr(h, l, c, params.get("atr", 14))
+        pdf["ATR"] = atr(h, l, c, params.get("atr", 14), restart)
     if "ADX" in which:
-        pdf["ADX"] = adx(h, l, c, params.get("adx", 14))
-    for cols in (OUTPUTS[w] for w in which):
-        for col in cols:
+        n = params.get("adx", 14)
+        dx, valid = directional_index(h, l, c, n, restart)
+        own = ~pdf["is_halo"].to_numpy(dtype=bool)
+        pdf["__adx_p"], pdf["__adx_q"] = adx_block_maps(dx, valid, ri, own, n)
+    for col in [c_ for w in which for c_ in OUTPUTS[w]]:
+        if col in pdf.columns:
             pdf[col] = pdf[col].astype("float64")
     return pdf
 
 
-def add_recursive_indicators(filled: DataFrame, which: tuple[str, ...] = ("RSI", "MACD", "ATR", "ADX"),
+def _carry_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """ADX at the start of each block from the blocks' composed maps (one row per block)."""
+    pdf = pdf.sort_values("block", kind="mergesort").reset_index(drop=True)
+    ends = affine_scan(pdf["__p"].to_numpy(dtype="float64"), pdf["__q"].to_numpy(dtype="float64"), 0.0)
+    starts = np.empty_like(ends)
+    if len(ends):
+        starts[0] = 0.0
+        starts[1:] = ends[:-1]
+    pdf["__adx_in"] = starts
+    return pdf.drop(columns=["__p", "__q"])
+
+
+def add_recursive_indicators(blocked: DataFrame, which: tuple[str, ...] = ("RSI", "MACD", "ATR", "ADX"),
                              keys: list[str] | None = None, params: dict | None = None) -> DataFrame:
-    """Append the recursive indicators in ``which`` to every row of a filled series.
+    """Append the recursive indicators in ``which`` to every row of a blocked series.
 
-    The input must carry ``timestamp, high, low, close``; all its columns are
-    passed through.  One group per series key; the series is sorted inside
-    the group, so the input order does not matter.
+    The input must carry ``timestamp, row_index, is_halo, high, low, close``
+    and the block key; all its columns are passed through.  The layout's
+    halo must be at least :func:`needed_halo` of the periods.
     """
-    keys = keys or ["product_id"]
+    keys = keys or ["product_id", "block"]
     params = params or {}
-    new_cols = [c for w in which for c in OUTPUTS[w]]
-    fields = [f for f in filled.schema.fields if f.name not in new_cols]
+    spark = blocked.sparkSession
+    new_cols = [c for w in which for c in OUTPUTS[w] if c != "ADX"]
+    if "ADX" in which:
+        new_cols += ["__adx_p", "__adx_q"]
+    fields = [f for f in blocked.schema.fields if f.name not in new_cols and f.name != "ADX"]
     schema_ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] +
                            [f"`{c}` double" for c in new_cols])
     columns = [f.name for f in fields] + new_cols
@@ -191,4 +265,17 @@ def add_recursive_indicators(filled: DataFrame, which: tuple[str, ...] = ("RSI",
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _compute(pdf, which, params)[columns]
 
-    return filled.groupBy(*keys).applyInPandas(run, schema=schema_ddl)
+    out = blocked.groupBy(*keys).applyInPandas(run, schema=schema_ddl)
+    if "ADX" not in which:
+        return out
+    from candlecast.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    out = out.checkpoint(eager=True)
+    series = keys[:-1]
+    summary = (out.filter(~F.col("is_halo")).groupBy(*keys)
+               .agg(F.max_by("__adx_p", "row_index").alias("__p"), F.max_by("__adx_q", "row_index").alias("__q")))
+    schema = ", ".join([f"`{k}` {summary.schema[k].dataType.simpleString()}" for k in keys] + ["`__adx_in` double"])
+    starts = summary.groupBy(*series).applyInPandas(_carry_starts, schema=schema)
+    n = params.get("adx", 14)
+    adx = F.when(F.col("row_index") >= 2 * n - 1, F.col("__adx_p") * F.col("__adx_in") + F.col("__adx_q"))
+    return out.join(starts, keys, "left").withColumn("ADX", adx).drop("__adx_p", "__adx_q", "__adx_in")
