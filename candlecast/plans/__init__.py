@@ -16,7 +16,8 @@ SQL_DIR = Path(__file__).parent
 
 
 # Shared SQL fragments, spliced into a file wherever ``{name}`` appears.
-FRAGMENTS = ("trade_messages", "current_candles_any", "current_candles", "filled_series")
+FRAGMENTS = ("trade_messages", "frame_trades", "page_trades", "csv_candles", "current_candles_any",
+             "current_candles", "filled_series")
 
 
 def reference_sql(name: str) -> str:
