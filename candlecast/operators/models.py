@@ -90,6 +90,17 @@ def with_vector(df: DataFrame, features: list[str], out: str = "features") -> Da
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="skip").transform(df)
 
 
+# Rows per partition of one product's fit: few, large partitions keep per-task overhead of the
+# many small passes a boosted-tree fit makes below its compute time.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in ``ceil(n_rows / ROWS_PER_FIT_PARTITION)`` partitions, cached for the passes of one fit."""
+    parts = max(1, -(-int(n_rows) // ROWS_PER_FIT_PARTITION))
+    return rows.repartition(parts).persist()
+
+
 def run_parallel(tasks: list, fn, parallelism: int = 8) -> list:
     """Run ``fn`` over ``tasks`` from a driver thread pool; each call launches its own Spark jobs."""
     if not tasks:

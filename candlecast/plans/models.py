@@ -189,15 +189,17 @@ def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str
     """
     spark = folded.sparkSession
     data = mops.with_vector(folded.withColumn("__valid", F.col("role") == "test"), features)
-    keys = [(r["product_id"], r["fold"]) for r in folded.select("product_id", "fold").distinct().collect()]
-    tasks = [(p, f, t) for p, f in sorted(keys) for t in range(len(settings))]
+
+    sizes = {(r["product_id"], r["fold"]): r["count"] for r in folded.groupBy("product_id", "fold").count().collect()}
+    tasks = [(p, f, t) for p, f in sorted(sizes) for t in range(len(settings))]
 
     def fit(task):
         p, f, t = task
-        rows = data.filter((F.col("product_id") == p) & (F.col("fold") == f))
+        rows = mops.compact(data.filter((F.col("product_id") == p) & (F.col("fold") == f)), sizes[(p, f)])
         est = mops.gbt_estimator(settings[t]).setValidationIndicatorCol("__valid")
         model = est.fit(rows)
         r = mops.absolute_errors(model.transform(rows.filter("__valid")), []).first()
+        rows.unpersist()
         return p, f, t, float(r["mae"]) if r["mae"] is not None else None, int(r["n"])
 
     out = mops.run_parallel(tasks, fit, parallelism)
@@ -207,10 +209,13 @@ def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str
 def _fit_gbt_products(matrix: DataFrame, settings_per_product: dict[str, dict], features: list[str],
                       model_root: str | None = None, parallelism: int = 8) -> list[tuple]:
     data = mops.with_vector(matrix, features)
+    sizes = {r["product_id"]: r["count"] for r in matrix.groupBy("product_id").count().collect()}
 
     def fit(p: str):
         rows = data.filter(F.col("product_id") == p)
-        model = mops.gbt_estimator(settings_per_product[p]).fit(rows.filter(F.col("split") == "train"))
+        train = mops.compact(rows.filter(F.col("split") == "train"), sizes.get(p, 0))
+        model = mops.gbt_estimator(settings_per_product[p]).fit(train)
+        train.unpersist()
         path = None
         if model_root:
             path = f"{model_root}/{registry_name(p)}"
@@ -241,7 +246,7 @@ def fit_gbt(spark: SparkSession, tables_dir: str, n_estimators: int = 100, max_d
     return report.withColumn("promoted", promoted).drop("model_path")
 
 
-def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 3, k: int = 3, gap: int = 0, seed: int = 42,
+def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 2, k: int = 3, gap: int = 0, seed: int = 42,
              features: list[str] | None = None) -> DataFrame:
     """Random search over boosted-tree settings minimising fold MAE per product; the best is refitted."""
     features = features or FEATURE_ORDER
