@@ -134,7 +134,9 @@ class CandleTable:
                        F.col("window_sec").cast("int"),
                        F.lit(batch_id).cast("bigint").alias("batch_id"),
                        F.to_date(F.timestamp_millis("timestamp")).alias("date"))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer task per (window size, date): a date of candles is bounded by products x
+        # minutes, so the partitions stay small while the table gets one file per date and batch.
+        (df.repartition("window_sec", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_sec", "batch_id", "date").parquet(self.log_path))
 
     def _manifest(self):
@@ -155,7 +157,7 @@ class CandleTable:
         current = self.read(with_seq=True)
         previous = self._manifest()
         gen = previous["gen"] + 1 if previous is not None else 1
-        (current.withColumn("date", F.to_date(F.timestamp_millis("timestamp")))
+        (current.withColumn("date", F.to_date(F.timestamp_millis("timestamp"))).repartition("window_sec", "date")
          .write.mode("overwrite").partitionBy("window_sec", "date")
          .parquet(f"{self.compacted_path}/gen={gen}"))
         (self.spark.createDataFrame([(gen, int(last_batch))], "gen LONG, through_batch LONG")

@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).parent
 
 # Shared SQL fragments, spliced into a file wherever ``{name}`` appears.
 FRAGMENTS = ("trade_messages", "frame_trades", "page_trades", "csv_candles", "current_candles_any",
-             "current_candles", "filled_series")
+             "current_candles", "filled_series", "forward_return")
 
 
 def reference_sql(name: str) -> str:
