@@ -190,7 +190,8 @@ def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str
     spark = folded.sparkSession
     data = mops.with_vector(folded.withColumn("__valid", F.col("role") == "test"), features)
 
-    sizes = {(r["product_id"], r["fold"]): r["count"] for r in folded.groupBy("product_id", "fold").count().collect()}
+    sizes = {(r["product_id"], r["fold"]): r["count"] for r in
+             folded.filter(F.col("role") == "train").groupBy("product_id", "fold").count().collect()}
     tasks = [(p, f, t) for p, f in sorted(sizes) for t in range(len(settings))]
 
     def fit(task):
@@ -209,7 +210,9 @@ def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str
 def _fit_gbt_products(matrix: DataFrame, settings_per_product: dict[str, dict], features: list[str],
                       model_root: str | None = None, parallelism: int = 8) -> list[tuple]:
     data = mops.with_vector(matrix, features)
-    sizes = {r["product_id"]: r["count"] for r in matrix.groupBy("product_id").count().collect()}
+    sizes = {r["product_id"]: r["count"] for r in
+             matrix.filter(F.col("split") == "train").groupBy("product_id").count().collect()}
+    settings_per_product = {p: s for p, s in settings_per_product.items() if sizes.get(p, 0) > 0}
 
     def fit(p: str):
         rows = data.filter(F.col("product_id") == p)
