@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 TRADE_COLUMNS = ["product_id", "price", "volume", "timestamp_ms", "seq"]
 TRADE_SCHEMA_DDL = "product_id STRING, price DOUBLE, volume DOUBLE, timestamp_ms BIGINT, seq BIGINT"
 
+# Characters JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
 # Reject reasons, in the order the checks are applied.
 REASONS = ("unparsable", "missing_field", "bad_type", "bad_time")
 
@@ -32,40 +35,64 @@ def parse_trade_values(df: DataFrame, value_col: str = "value", seq_col: str = "
     not read as one), and the time not a whole number of ms in
     ``[0, as_of_ms]`` (no upper bound when ``as_of_ms`` is None).  Typed
     fields are NULL on rejected rows.
+
+    The work is staged in projections that each compute their columns once:
+    the JSON text is parsed once per row, every field is looked up once, and
+    the checks read those columns.  (Catalyst keeps the stages apart because
+    each parsed value is used more than once.)
     """
-    v = F.try_parse_json(F.col(value_col))
-    parsed = df.withColumn("__v", v)
     v = F.col("__v")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    pid_text = _field_text(v, "product_id")
-    price_text = _field_text(v, "price")
-    volume_text = _field_text(v, "volume")
-    ts_text = _field_text(v, "timestamp_ms")
-    missing = pid_text.isNull() | price_text.isNull() | volume_text.isNull() | ts_text.isNull()
-    pid_is_text = F.schema_of_variant(F.variant_get(v, "$.product_id", "variant")) == F.lit("STRING")
-    price = price_text.try_cast("double")
-    volume = volume_text.try_cast("double")
-    ts_dec = ts_text.try_cast("decimal(38,9)")
-    bad_type = (~pid_is_text) | price.isNull() | volume.isNull() | ts_dec.isNull()
-    time_ok = (ts_dec == F.floor(ts_dec)) & (ts_dec >= 0)
+    parsed = df.select("*", F.try_parse_json(F.col(value_col)).alias("__v"))
+    fields = parsed.select(
+        "*",
+        (v.isNotNull() & F.ltrim(F.col(value_col), F.lit(JSON_SPACE)).startswith("{")).alias("__obj"),
+        _field_text(v, "product_id").alias("__pid"),
+        _field_text(v, "price").alias("__price_t"),
+        _field_text(v, "volume").alias("__volume_t"),
+        _field_text(v, "timestamp_ms").alias("__ts_t"),
+        (F.schema_of_variant(F.try_variant_get(v, "$.product_id", "variant")) == F.lit("STRING")).alias("__pid_text"),
+    ).drop("__v")
+    typed = fields.select(
+        "*",
+        F.col("__price_t").try_cast("double").alias("__price"),
+        F.col("__volume_t").try_cast("double").alias("__volume"),
+        F.col("__ts_t").try_cast("decimal(38,9)").alias("__ts"),
+    )
+    missing = (F.col("__pid").isNull() | F.col("__price_t").isNull() | F.col("__volume_t").isNull()
+               | F.col("__ts_t").isNull())
+    bad_type = (~F.coalesce(F.col("__pid_text"), F.lit(False)) | F.col("__price").isNull()
+                | F.col("__volume").isNull() | F.col("__ts").isNull())
+    time_ok = (F.col("__ts") == F.floor(F.col("__ts"))) & (F.col("__ts") >= 0)
     if as_of_ms is not None:
-        time_ok = time_ok & (ts_dec <= F.lit(as_of_ms))
-    reason = (F.when(~is_object, "unparsable")
+        time_ok = time_ok & (F.col("__ts") <= F.lit(as_of_ms))
+    reason = (F.when(~F.col("__obj"), "unparsable")
               .when(missing, "missing_field")
               .when(bad_type, "bad_type")
               .when(~time_ok, "bad_time"))
-    valid = reason.isNull()
-    out = parsed.select(
-        "*",
+    checked = typed.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    keep = [c for c in df.columns]
+    return checked.select(
+        *keep,
         valid.alias("valid"),
-        reason.alias("reason"),
-        F.when(valid, pid_text).alias("product_id"),
-        F.when(valid, price).alias("price"),
-        F.when(valid, volume).alias("volume"),
-        F.when(valid, ts_dec.cast("bigint")).alias("timestamp_ms"),
+        "reason",
+        F.when(valid, F.col("__pid")).alias("product_id"),
+        F.when(valid, F.col("__price")).alias("price"),
+        F.when(valid, F.col("__volume")).alias("volume"),
+        F.when(valid, F.col("__ts").cast("bigint")).alias("timestamp_ms"),
         F.when(valid, F.col(seq_col).cast("bigint")).alias("seq"),
-    ).drop("__v")
-    return out
+    )
+
+
+def valid_trades(parsed: DataFrame) -> DataFrame:
+    """The typed trades of parsed messages, rejected ones left out.
+
+    Rows are kept by exploding a one-element array on valid rows (and an
+    empty one otherwise) instead of a filter, so the optimizer cannot move
+    the check below the parsing projections and repeat the parse there.
+    """
+    kept = F.when(F.col("valid"), F.array(F.struct(*TRADE_COLUMNS)))
+    return parsed.select(F.inline(kept)).select(*TRADE_COLUMNS)
 
 
 def trades_from_messages(messages: DataFrame, value_col: str = "value", seq_col: str = "message_id",
@@ -76,8 +103,7 @@ def trades_from_messages(messages: DataFrame, value_col: str = "value", seq_col:
     and are counted, never deduplicated by value.
     """
     base = messages.select(value_col, seq_col)
-    parsed = parse_trade_values(base, value_col, seq_col, as_of_ms)
-    return parsed.filter("valid").select(*TRADE_COLUMNS)
+    return valid_trades(parse_trade_values(base, value_col, seq_col, as_of_ms))
 
 
 def validate_trade_messages(messages: DataFrame, as_of_ms: int) -> DataFrame:
