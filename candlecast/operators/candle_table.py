@@ -63,14 +63,16 @@ class CandleTable:
 
     Layout under ``root``::
 
-        log/window_sec=<w>/batch_id=<n>/date=<yyyy-MM-dd>/   appended writes with write_seq
+        log/window_sec=<w>/batch_id=<n>/                     appended writes with write_seq
         compacted/gen=<g>/window_sec=<w>/date=<yyyy-MM-dd>/  resolved rows up to a batch
         manifest/                                           (gen, through_batch) rows
 
     Reads take the newest compaction plus the log batches written after it
     and resolve by key, so a reader never sees a half-written generation and
     older generations stay readable while a new one is written.  One writer is
-    assumed.  Filters on ``window_sec`` and ``date`` prune both folders.
+    assumed.  Filters on ``window_sec`` prune both folders and filters on
+    ``date`` prune the compacted rows; log files are sorted by product and
+    time, so their row-group statistics skip most of a time-range read.
     """
 
     KEY = ["window_sec", "product_id", "timestamp"]
@@ -104,9 +106,9 @@ class CandleTable:
         if not self._exists(self.log_path):
             schema = ("product_id STRING, timestamp BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, "
                       "close DOUBLE, volume DOUBLE, vwap DOUBLE, write_seq BIGINT, "
-                      "window_sec INT, batch_id BIGINT, date DATE")
+                      "window_sec INT, batch_id BIGINT")
             (self.spark.createDataFrame([], schema).write.mode("append")
-             .partitionBy("window_sec", "batch_id", "date").parquet(self.log_path))
+             .partitionBy("window_sec", "batch_id").parquet(self.log_path))
         return self
 
     def upsert(self, candles: DataFrame, batch_id: int, window_sec: int | None = None,
@@ -132,12 +134,11 @@ class CandleTable:
             df = df.withColumnRenamed(seq_col, "write_seq")
         df = df.select(*CANDLE_COLUMNS, F.col("write_seq").cast("bigint"),
                        F.col("window_sec").cast("int"),
-                       F.lit(batch_id).cast("bigint").alias("batch_id"),
-                       F.to_date(F.timestamp_millis("timestamp")).alias("date"))
-        # One writer task per (window size, date): a date of candles is bounded by products x
-        # minutes, so the partitions stay small while the table gets one file per date and batch.
-        (df.repartition("window_sec", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_sec", "batch_id", "date").parquet(self.log_path))
+                       F.lit(batch_id).cast("bigint").alias("batch_id"))
+        # A batch replaces only its own (window size, batch) folders; every task writes one file
+        # per window size, sorted so that row-group statistics bound product and time.
+        (df.sortWithinPartitions("window_sec", "product_id", "timestamp").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_sec", "batch_id").parquet(self.log_path))
 
     def _manifest(self):
         if not self._exists(self.manifest_path):
@@ -170,7 +171,7 @@ class CandleTable:
         if manifest is None:
             return log.drop("batch_id")
         log = log.filter(F.col("batch_id") > manifest["through_batch"]).drop("batch_id")
-        compacted = self.spark.read.parquet(f"{self.compacted_path}/gen={manifest['gen']}")
+        compacted = self.spark.read.parquet(f"{self.compacted_path}/gen={manifest['gen']}").drop("date")
         return log.unionByName(compacted)
 
     def read(self, window_sec: int | None = None, with_seq: bool = False) -> DataFrame:

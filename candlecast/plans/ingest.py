@@ -61,22 +61,22 @@ def validate_trades(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAUL
                     out_dir: str | None = None) -> DataFrame:
     """Typed valid trades and rejected messages with a reason; both are written and read back.
 
-    Valid trades go to ``<out>/trades`` and rejected messages, with their raw
-    value and reason, to ``<out>/quarantine``.
+    Every message is parsed once and written once, partitioned by
+    ``valid``: ``valid=true`` is the table of trades and ``valid=false`` the
+    quarantine, which keeps the raw value next to its reason.
     """
     out = out_dir or work_dir(spark, "validated-trades")
     messages = read_table(spark, tables_dir, "trade_messages")
     checked = tm.parse_trade_values(messages.select("message_id", "value"), "value", "message_id", as_of_ms)
-    checked.filter("valid").select("message_id", *tm.TRADE_COLUMNS).write.mode("overwrite").parquet(f"{out}/trades")
-    checked.filter("not valid").select("message_id", "value", "reason").write.mode("overwrite") \
-        .parquet(f"{out}/quarantine")
-    good = spark.read.parquet(f"{out}/trades").select(
-        "message_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), *tm.TRADE_COLUMNS)
-    bad = spark.read.parquet(f"{out}/quarantine").select(
-        "message_id", F.lit(False).alias("valid"), "reason",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          zip(tm.TRADE_COLUMNS, ["string", "double", "double", "bigint", "bigint"])])
-    return good.unionByName(bad)
+    raw = F.when(~F.col("valid"), F.col("value"))
+    (checked.select("message_id", "reason", *tm.TRADE_COLUMNS, raw.alias("value"), "valid")
+     .write.mode("overwrite").partitionBy("valid").parquet(out))
+    return spark.read.parquet(out).select("message_id", "valid", "reason", *tm.TRADE_COLUMNS)
+
+
+def quarantined_trades(spark: SparkSession, validated_dir: str) -> DataFrame:
+    """Rejected messages of a :func:`validate_trades` run: id, raw value and reason."""
+    return spark.read.parquet(validated_dir).filter(~F.col("valid")).select("message_id", "value", "reason")
 
 
 def read_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
