@@ -58,19 +58,26 @@ def current_candles(candle_log: DataFrame, window_sec: int | None = 60, on_grid:
     return resolved.select(*order)
 
 
+def _date():
+    return F.to_date(F.timestamp_millis("timestamp"))
+
+
 class CandleTable:
     """A versioned candle table on plain Parquet, keyed by ``(window_sec, product_id, timestamp)``.
 
     Layout under ``root``::
 
         log/window_sec=<w>/batch_id=<n>/                     appended writes with write_seq
-        compacted/gen=<g>/window_sec=<w>/date=<yyyy-MM-dd>/  resolved rows up to a batch
+        compacted/window_sec=<w>/date=<yyyy-MM-dd>/gen=<g>/  resolved rows of a date as of compaction g
+        dates/                                              (window_sec, date, gen) per compacted date
         manifest/                                           (gen, through_batch) rows
 
-    Reads take the newest compaction plus the log batches written after it
-    and resolve by key, so a reader never sees a half-written generation and
-    older generations stay readable while a new one is written.  One writer is
-    assumed.  Filters on ``window_sec`` prune both folders and filters on
+    A compaction rewrites only the dates its new log batches touched, into a
+    new ``gen`` folder per date; other dates keep their earlier files.  Reads
+    take, per date, the newest generation the manifest names plus the log
+    batches written after it, and resolve by key, so a reader never sees a
+    half-written generation and nothing being read is overwritten.  One
+    writer is assumed.  Filters on ``window_sec`` prune both folders and filters on
     ``date`` prune the compacted rows; log files are sorted by product and
     time, so their row-group statistics skip most of a time-range read.
     """
@@ -146,24 +153,57 @@ class CandleTable:
         rows = self.spark.read.parquet(self.manifest_path).orderBy(F.col("gen").desc()).limit(1).collect()
         return rows[0] if rows else None
 
+    @property
+    def dates_path(self) -> str:
+        return f"{self.root}/dates"
+
     def compact(self) -> None:
-        """Resolve every write so far into a new compacted generation.
+        """Resolve the dates touched since the last compaction into a new generation of those dates.
 
-        The generation is written to its own folder before the manifest names
-        it, so readers keep using the previous one until it is complete.
+        The touched dates' current rows (their compacted rows plus the newer
+        log writes) are written under ``gen=<g>`` of each date, then the
+        dates index and finally the manifest name the generation, so readers
+        keep using the previous state until it is complete.  A retried
+        compaction replaces its own ``gen`` folders.
         """
-        last_batch = self.spark.read.parquet(self.log_path).agg(F.max("batch_id")).collect()[0][0]
-        if last_batch is None:
-            return
-        current = self.read(with_seq=True)
+        log = self.spark.read.parquet(self.log_path)
+        last_batch = log.agg(F.max("batch_id")).collect()[0][0]
         previous = self._manifest()
+        through = previous["through_batch"] if previous is not None else None
+        if last_batch is None or (through is not None and last_batch <= through):
+            return
         gen = previous["gen"] + 1 if previous is not None else 1
-        (current.withColumn("date", F.to_date(F.timestamp_millis("timestamp"))).repartition("window_sec", "date")
-         .write.mode("overwrite").partitionBy("window_sec", "date")
-         .parquet(f"{self.compacted_path}/gen={gen}"))
+        fresh = log if through is None else log.filter(F.col("batch_id") > through)
+        fresh = fresh.drop("batch_id").withColumn("date", _date())
+        touched = fresh.select("window_sec", "date").distinct()
+        old = self._compacted(previous["gen"] if previous is not None else None)
+        if old is not None:
+            old = old.join(F.broadcast(touched), ["window_sec", "date"], "left_semi")
+            fresh = fresh.unionByName(old)
+        writes = fresh.select(*self.KEY, *VALUE_COLUMNS, "write_seq")
+        current = latest_by_key(writes, self.KEY, keep_seq=True)
+        (current.withColumn("date", _date()).withColumn("gen", F.lit(gen).cast("bigint"))
+         .repartition("window_sec", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_sec", "date", "gen").parquet(self.compacted_path))
+        touched.withColumn("gen", F.lit(gen).cast("bigint")).write.mode("append").parquet(self.dates_path)
         (self.spark.createDataFrame([(gen, int(last_batch))], "gen LONG, through_batch LONG")
          .write.mode("append").parquet(self.manifest_path))
 
+    def _compacted(self, gen: int | None) -> DataFrame | None:
+        """Compacted rows as of generation ``gen``: each date's newest generation up to it.
+
+        The per-date generation table has one row per window size and date
+        (bounded by the calendar, not by the data), so it is broadcast; the
+        join on partition columns lets dynamic partition pruning skip every
+        superseded folder.
+        """
+        if gen is None:
+            return None
+        latest = (self.spark.read.parquet(self.dates_path).filter(F.col("gen") <= gen)
+                  .groupBy("window_sec", "date").agg(F.max("gen").alias("gen")))
+        rows = self.spark.read.parquet(self.compacted_path)
+        return rows.join(F.broadcast(latest), ["window_sec", "date", "gen"]).drop("gen")
+
     def raw_writes(self) -> DataFrame:
         self.create_if_absent()
         log = self.spark.read.parquet(self.log_path)
@@ -171,8 +211,7 @@ class CandleTable:
         if manifest is None:
             return log.drop("batch_id")
         log = log.filter(F.col("batch_id") > manifest["through_batch"]).drop("batch_id")
-        compacted = self.spark.read.parquet(f"{self.compacted_path}/gen={manifest['gen']}").drop("date")
-        return log.unionByName(compacted)
+        return log.unionByName(self._compacted(manifest["gen"]).drop("date"))
 
     def read(self, window_sec: int | None = None, with_seq: bool = False) -> DataFrame:
         """Current rows: the newest write per key, for one window size or all."""

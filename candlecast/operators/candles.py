@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlecast.functions.timecols import window_end_ms
@@ -51,18 +51,16 @@ def candle_direction(candles: DataFrame, window_sec: int = 60, pad_ms: int = 300
 
     ``up`` if close > open, ``down`` if open > close, otherwise (also with a
     NULL side) ``flat``.  The extent is the product's first and last candle
-    time padded by ``pad_ms``; it is a window aggregate, so no join is needed.
+    time padded by ``pad_ms``: a per-product aggregate (one row per product,
+    bounded by the product list) broadcast back to the candles.
     """
-    per_product = Window.partitionBy("product_id")
-    direction = (F.when(F.col("close") > F.col("open"), "up")
-                 .when(F.col("open") > F.col("close"), "down")
-                 .otherwise("flat"))
-    return candles.select(
+    extent = candles.groupBy("product_id").agg((F.min("timestamp") - pad_ms).alias("x_min"),
+                                               (F.max("timestamp") + pad_ms).alias("x_max"))
+    return candles.join(F.broadcast(extent), "product_id").select(
         "product_id", "timestamp",
-        direction.alias("direction"),
+        direction_column().alias("direction"),
         F.lit(window_sec * 500).cast("bigint").alias("bar_width_ms"),
-        (F.min("timestamp").over(per_product) - pad_ms).alias("x_min"),
-        (F.max("timestamp").over(per_product) + pad_ms).alias("x_max"),
+        "x_min", "x_max",
     )
 
 

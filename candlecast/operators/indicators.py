@@ -93,18 +93,59 @@ def last_observed_target(h: int = 5, keys=None) -> Column:
     return F.try_subtract(F.try_divide(F.col("close"), F.lag("close", h).over(_w(keys))), F.lit(1.0))
 
 
-def add_stochastic(df: DataFrame, fastk: int = 5, slowk: int = 3, slowd: int = 3, keys=None) -> DataFrame:
-    """STOCH_slowk and STOCH_slowd with simple averages (both from row fastk+slowk+slowd-3).
+# Moving-average types of the STOCH smoothers that are window frames: 0 simple, 2 weighted
+# (weights 1..n, newest heaviest), 5 triangular (a simple average of a simple average).
+WINDOW_MA_TYPES = {0: "SMA", 2: "WMA", 5: "TRIMA"}
 
-    ``K = 100 (c - min low) / (max high - min low)`` over ``fastk`` rows, 0 on a zero range.
+
+def moving_average(col: str, n: int, matype: int = 0, keys=None) -> Column:
+    """Moving average of ``col`` over its last ``n`` rows as a window expression (lookback ``n - 1``).
+
+    Types 1 (EMA), 3 (DEMA), 4 (TEMA), 6 (KAMA) and 8 (T3) feed on their own
+    previous value and are not window frames; 7 (MAMA) is not offered.
+    """
+    if matype == 0:
+        return F.avg(col).over(_last(n, keys))
+    if matype == 2:
+        total = F.lit(0.0)
+        for j in range(n):
+            total = total + F.lag(col, j).over(_w(keys)) * float(n - j)
+        return total / (n * (n + 1) / 2.0)
+    if matype == 5:
+        raise ValueError("a triangular average is two window stages; use it through add_stochastic")
+    raise NotImplementedError(f"matype {matype} is a recursive average; window types are {sorted(WINDOW_MA_TYPES)}")
+
+
+def trima_periods(n: int) -> tuple[int, int]:
+    """The two simple-average lengths of a triangular average of ``n`` rows (they sum to ``n + 1``)."""
+    return ((n + 1) // 2, (n + 1) // 2) if n % 2 else (n // 2, n // 2 + 1)
+
+
+def _smooth(df: DataFrame, src: str, out: str, n: int, matype: int, first_row: int, keys=None) -> DataFrame:
+    """``out`` = moving average of ``src`` (NULL before ``first_row``), as one or two window stages."""
+    if matype == 5:
+        first, second = trima_periods(n)
+        df = df.withColumn(f"{out}__inner", F.avg(src).over(_last(first, keys)))
+        value = F.avg(f"{out}__inner").over(_last(second, keys))
+        return df.withColumn(out, _from_row(first_row, value)).drop(f"{out}__inner")
+    return df.withColumn(out, _from_row(first_row, moving_average(src, n, matype, keys)))
+
+
+def add_stochastic(df: DataFrame, fastk: int = 5, slowk: int = 3, slowd: int = 3, keys=None,
+                   slowk_matype: int = 0, slowd_matype: int = 0) -> DataFrame:
+    """STOCH_slowk and STOCH_slowd (both from row fastk+slowk+slowd-3 for the window types).
+
+    ``K = 100 (c - min low) / (max high - min low)`` over ``fastk`` rows, 0 on
+    a zero range; slow %K smooths K and slow %D smooths slow %K with the
+    given moving-average types (0 simple, 2 weighted, 5 triangular).
     """
     lo = F.min("low").over(_last(fastk, keys))
     hi = F.max("high").over(_last(fastk, keys))
     k = F.when(hi - lo == 0, F.lit(0.0)).otherwise((F.col("close") - lo) / (hi - lo) * 100.0)
     first = fastk + slowk + slowd - 3
     out = df.withColumn("__k", _from_row(fastk - 1, k))
-    out = out.withColumn("__slowk", _from_row(fastk + slowk - 2, F.avg("__k").over(_last(slowk, keys))))
-    out = out.withColumn("__slowd", F.avg("__slowk").over(_last(slowd, keys)))
+    out = _smooth(out, "__k", "__slowk", slowk, slowk_matype, fastk + slowk - 2, keys)
+    out = _smooth(out, "__slowk", "__slowd", slowd, slowd_matype, first, keys)
     return (out.withColumn("STOCH_slowk", _from_row(first, F.col("__slowk")))
             .withColumn("STOCH_slowd", _from_row(first, F.col("__slowd")))
             .drop("__k", "__slowk", "__slowd"))

@@ -28,6 +28,37 @@ def _by(keys: list[str]):
     return Window.partitionBy(*keys).orderBy("timestamp")
 
 
+def _with_successors(candles: DataFrame, keys: list[str], step_ms: int, block_rows: int) -> DataFrame:
+    """Sparse candles with the series' first and last time, the next candle's time and the carried close.
+
+    ``__next`` is the following candle's time in the series and ``__close``
+    the last non-NULL close up to and including the row.  Both are computed
+    inside ``(series, block)`` partitions of the sparse candles; a table of
+    one row per non-empty block (its first time and last non-NULL close)
+    carries them across block boundaries, so no task ever holds a whole
+    series.  The first and last times per series are an aggregate with one
+    row per series, broadcast back.
+    """
+    bounds = candles.groupBy(*keys).agg(F.min("timestamp").alias("__first"), F.max("timestamp").alias("__last"))
+    c = candles.select(*keys, *[x for x in CANDLE_COLUMNS if x not in keys]).join(F.broadcast(bounds), keys)
+    c = c.withColumn("__cb", ((F.col("timestamp") - F.col("__first")) / step_ms / block_rows).cast("long"))
+    w = Window.partitionBy(*keys, "__cb").orderBy("timestamp")
+    c = c.select("*", F.lead("timestamp").over(w).alias("__next_in"),
+                 F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                 .alias("__close_in"))
+    blocks = c.groupBy(*keys, "__cb").agg(
+        F.min("timestamp").alias("__bfirst"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("timestamp"))).alias("__bclose"))
+    bw = Window.partitionBy(*keys).orderBy("__cb")
+    blocks = blocks.select(*keys, "__cb", F.lead("__bfirst").over(bw).alias("__next_block"),
+                           F.last("__bclose", ignorenulls=True).over(bw.rowsBetween(Window.unboundedPreceding, -1))
+                           .alias("__close_before"))
+    c = c.join(blocks, [*keys, "__cb"], "left")
+    return c.select(*keys, *[x for x in CANDLE_COLUMNS if x not in keys],
+                    F.coalesce("__next_in", "__next_block").alias("__next"),
+                    F.coalesce("__close_in", "__close_before").alias("__close"), "__first", "__last")
+
+
 def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
                       keys: list[str] | None = None, block_rows: int = BLOCK_ROWS,
                       halo_rows: int = HALO_ROWS, ahead_rows: int = 0) -> DataFrame:
@@ -52,15 +83,7 @@ def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: b
     """
     keys = keys or ["product_id"]
     B, H = block_rows, halo_rows
-    w = _by(keys)
-    whole = Window.partitionBy(*keys)
-    sparse = candles.select(
-        *keys, *[c for c in CANDLE_COLUMNS if c not in keys],
-        F.lead("timestamp").over(w).alias("__next"),
-        F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__close"),
-        F.min("timestamp").over(whole).alias("__first"),
-        F.max("timestamp").over(whole).alias("__last"),
-    )
+    sparse = _with_successors(candles, keys, step_ms, B)
     r0 = ((F.col("timestamp") - F.col("__first")) / step_ms).cast("long")
     seg_end = ((F.coalesce(F.col("__next"), F.col("timestamp") + step_ms) - F.col("__first")) / step_ms).cast("long") - 1
     seg = sparse.withColumn("__r0", r0).withColumn("__r1", seg_end)
@@ -155,9 +178,18 @@ def trailing_return(col: str, h: int, keys: list[str] | None = None) -> Column:
 
 
 def time_split(candles: DataFrame, last_n_days_to_test: int = 7) -> DataFrame:
-    """``split`` = 'train' before the product's last time minus N days, else 'test'."""
-    cutoff = F.max("timestamp").over(Window.partitionBy("product_id")) - last_n_days_to_test * DAY_MS
-    return candles.withColumn("split", F.when(F.col("timestamp") < cutoff, "train").otherwise("test"))
+    """``split`` = 'train' before the product's last time minus N days, else 'test'.
+
+    The cutoffs are a per-product aggregate (partial maxima in every task),
+    joined back by broadcast: the table has one row per product, bounded by
+    the product list rather than by the data, and no product's candles are
+    gathered into one window task.
+    """
+    cutoffs = candles.groupBy("product_id").agg(
+        (F.max("timestamp") - last_n_days_to_test * DAY_MS).alias("__cutoff"))
+    joined = candles.join(F.broadcast(cutoffs), "product_id")
+    split = F.when(F.col("timestamp") < F.col("__cutoff"), "train").otherwise("test")
+    return joined.withColumn("split", split).drop("__cutoff").select(*candles.columns, "split")
 
 
 def time_series_folds(grid: DataFrame, k: int = 3, gap: int = 0) -> DataFrame:

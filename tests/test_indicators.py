@@ -99,3 +99,54 @@ def test_flat_zero_volume_series_is_complete_from_row_33(computed):
     for col in ("RSI", "MOM", "MACD", "MACD_signal", "ADX", "ROC", "STOCH_slowk", "STOCH_slowd", "ULTOSC",
                 "STDDEV", "ATR", "MFI", "FI"):
         assert (complete[col].abs() < 1e-9).all(), col
+
+
+def test_stochastic_weighted_and_triangular_smoothers(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from candlecast.operators import indicators as ind
+
+    rng = np.random.default_rng(5)
+    close = 100 + np.cumsum(rng.normal(size=60))
+    high, low = close + rng.uniform(0, 1, 60), close - rng.uniform(0, 1, 60)
+    # Made-up one-product series laid out as a single block.
+    rows = [("P/USD", 0, i * 60_000, i, False, float(high[i]), float(low[i]), float(close[i])) for i in range(60)]
+    df = spark.createDataFrame(rows, "product_id STRING, block INT, timestamp BIGINT, row_index INT, "
+                                     "is_halo BOOLEAN, high DOUBLE, low DOUBLE, close DOUBLE")
+    fastk, slowk, slowd = 5, 4, 3
+    k = np.full(60, np.nan)
+    for t in range(fastk - 1, 60):
+        lo, hi = low[t - fastk + 1:t + 1].min(), high[t - fastk + 1:t + 1].max()
+        k[t] = 0.0 if hi == lo else 100 * (close[t] - lo) / (hi - lo)
+
+    def sma(x, n):
+        out = np.full(len(x), np.nan)
+        for t in range(n - 1, len(x)):
+            out[t] = x[t - n + 1:t + 1].mean()
+        return out
+
+    def wma(x, n):
+        w = np.arange(1, n + 1, dtype=float)
+        out = np.full(len(x), np.nan)
+        for t in range(n - 1, len(x)):
+            out[t] = (x[t - n + 1:t + 1] * w).sum() / w.sum()
+        return out
+
+    def trima(x, n):
+        a, b = ind.trima_periods(n)
+        return sma(sma(x, a), b)
+
+    first = fastk + slowk + slowd - 3
+    for matype, fn in ((2, wma), (5, trima)):
+        want_k = fn(k, slowk)
+        want_d = fn(want_k, slowd)
+        got = (ind.add_stochastic(df, fastk, slowk, slowd, slowk_matype=matype, slowd_matype=matype)
+               .orderBy("row_index").select("STOCH_slowk", "STOCH_slowd").collect())
+        for t, r in enumerate(got):
+            if t < first:
+                assert r[0] is None and r[1] is None
+            else:
+                assert abs(r[0] - want_k[t]) < 1e-9 and abs(r[1] - want_d[t]) < 1e-9
+    import pytest
+    with pytest.raises(NotImplementedError):
+        ind.add_stochastic(df, slowk_matype=1)
