@@ -284,14 +284,16 @@ RUN_SCHEMA = ("run_id BIGINT, product_id STRING, model_name STRING, version INT,
 
 
 def train(spark: SparkSession, tables_dir: str, window_sec: int = 60, prediction_window_sec: int = 300,
-          last_n_days_to_test: int = 7, estimator: str = "gbt", alpha: float = 0.1,
+          last_n_days_to_test: int = 7, estimator: str = "lasso", alpha: float = 0.1,
           gbt: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """The whole training job for every product; returns the run records.
 
     Read current candles, split, fill each split, label, compute the 18
     features, keep complete rows, fit on train, score model and zero-change
     baseline on the same test rows, save each product's model and record one
-    run per product.  A run is ``production`` only when its test MAE is
+    run per product.  ``estimator`` is ``'lasso'`` (standardised L1
+    regression, every product from one aggregate) or ``'gbt'`` (MLlib boosted
+    trees with ``gbt`` settings, one distributed fit per product).  A run is ``production`` only when its test MAE is
     strictly below the baseline's, else ``none``.  The runs are appended to
     ``<out>/runs`` with versions continuing the product's earlier runs there.
     """
