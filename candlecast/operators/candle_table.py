@@ -178,7 +178,7 @@ class CandleTable:
         touched = fresh.select("window_sec", "date").distinct()
         old = self._compacted(previous["gen"] if previous is not None else None)
         if old is not None:
-            old = old.join(F.broadcast(touched), ["window_sec", "date"], "left_semi")
+            old = old.join(touched, ["window_sec", "date"], "left_semi")
             fresh = fresh.unionByName(old)
         writes = fresh.select(*self.KEY, *VALUE_COLUMNS, "write_seq")
         current = latest_by_key(writes, self.KEY, keep_seq=True)
@@ -193,16 +193,21 @@ class CandleTable:
         """Compacted rows as of generation ``gen``: each date's newest generation up to it.
 
         The per-date generation table has one row per window size and date
-        (bounded by the calendar, not by the data), so it is broadcast; the
-        join on partition columns lets dynamic partition pruning skip every
-        superseded folder.
+        (bounded by the calendar, not by the data).  It is read on the driver
+        and turned into a predicate on the partition columns, so the scan
+        lists and reads only each date's current folder.
         """
         if gen is None:
             return None
         latest = (self.spark.read.parquet(self.dates_path).filter(F.col("gen") <= gen)
-                  .groupBy("window_sec", "date").agg(F.max("gen").alias("gen")))
-        rows = self.spark.read.parquet(self.compacted_path)
-        return rows.join(F.broadcast(latest), ["window_sec", "date", "gen"]).drop("gen")
+                  .groupBy("window_sec", "date").agg(F.max("gen").alias("gen")).collect())
+        groups: dict[tuple, list] = {}
+        for r in latest:
+            groups.setdefault((r["window_sec"], r["gen"]), []).append(r["date"])
+        keep = F.lit(False)
+        for (w, g), dates in groups.items():
+            keep = keep | ((F.col("window_sec") == w) & (F.col("gen") == g) & F.col("date").isin(dates))
+        return self.spark.read.parquet(self.compacted_path).filter(keep).drop("gen")
 
     def raw_writes(self) -> DataFrame:
         self.create_if_absent()

@@ -51,12 +51,12 @@ def candle_direction(candles: DataFrame, window_sec: int = 60, pad_ms: int = 300
 
     ``up`` if close > open, ``down`` if open > close, otherwise (also with a
     NULL side) ``flat``.  The extent is the product's first and last candle
-    time padded by ``pad_ms``: a per-product aggregate (one row per product,
-    bounded by the product list) broadcast back to the candles.
+    time padded by ``pad_ms``: a per-product aggregate joined back to the
+    candles (broadcast by adaptive execution when its measured size allows).
     """
     extent = candles.groupBy("product_id").agg((F.min("timestamp") - pad_ms).alias("x_min"),
                                                (F.max("timestamp") + pad_ms).alias("x_max"))
-    return candles.join(F.broadcast(extent), "product_id").select(
+    return candles.join(extent, "product_id").select(
         "product_id", "timestamp",
         direction_column().alias("direction"),
         F.lit(window_sec * 500).cast("bigint").alias("bar_width_ms"),

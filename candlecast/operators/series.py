@@ -37,10 +37,11 @@ def _with_successors(candles: DataFrame, keys: list[str], step_ms: int, block_ro
     one row per non-empty block (its first time and last non-NULL close)
     carries them across block boundaries, so no task ever holds a whole
     series.  The first and last times per series are an aggregate with one
-    row per series, broadcast back.
+    row per series, joined back (adaptive execution broadcasts it when its
+    measured size is under the broadcast threshold, else shuffles).
     """
     bounds = candles.groupBy(*keys).agg(F.min("timestamp").alias("__first"), F.max("timestamp").alias("__last"))
-    c = candles.select(*keys, *[x for x in CANDLE_COLUMNS if x not in keys]).join(F.broadcast(bounds), keys)
+    c = candles.select(*keys, *[x for x in CANDLE_COLUMNS if x not in keys]).join(bounds, keys)
     c = c.withColumn("__cb", ((F.col("timestamp") - F.col("__first")) / step_ms / block_rows).cast("long"))
     w = Window.partitionBy(*keys, "__cb").orderBy("timestamp")
     c = c.select("*", F.lead("timestamp").over(w).alias("__next_in"),
@@ -180,14 +181,14 @@ def trailing_return(col: str, h: int, keys: list[str] | None = None) -> Column:
 def time_split(candles: DataFrame, last_n_days_to_test: int = 7) -> DataFrame:
     """``split`` = 'train' before the product's last time minus N days, else 'test'.
 
-    The cutoffs are a per-product aggregate (partial maxima in every task),
-    joined back by broadcast: the table has one row per product, bounded by
-    the product list rather than by the data, and no product's candles are
-    gathered into one window task.
+    The cutoffs are a per-product aggregate (partial maxima in every task)
+    joined back; adaptive execution broadcasts that one-row-per-product table
+    when its measured size allows.  No product's candles are gathered into
+    one window task.
     """
     cutoffs = candles.groupBy("product_id").agg(
         (F.max("timestamp") - last_n_days_to_test * DAY_MS).alias("__cutoff"))
-    joined = candles.join(F.broadcast(cutoffs), "product_id")
+    joined = candles.join(cutoffs, "product_id")
     split = F.when(F.col("timestamp") < F.col("__cutoff"), "train").otherwise("test")
     return joined.withColumn("split", split).drop("__cutoff").select(*candles.columns, "split")
 
