@@ -168,14 +168,20 @@ def add_ultimate_oscillator(df: DataFrame, p1: int = 7, p2: int = 14, p3: int =
     prev = F.lag("close", 1).over(_w(keys))
     out = df.withColumn("__tr", true_range(keys)).withColumn(
         "__bp", F.when(prev.isNotNull(), F.col("close") - F.least(F.col("low"), prev)))
+    # Period sums as differences of running sums: a running frame costs O(1) per row where a
+    # sliding frame re-adds every row of the frame.  A window of zero true ranges gives exactly
+    # 0 (adding 0.0 leaves a running sum unchanged), so the zero test below stays exact.
+    running = _w(keys).rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumn("__cbp", F.sum(F.coalesce("__bp", F.lit(0.0))).over(running)) \
+             .withColumn("__ctr", F.sum(F.coalesce("__tr", F.lit(0.0))).over(running))
 
     def avg_ratio(p: int) -> Column:
-        bp = F.sum("__bp").over(_last(p, keys))
-        tr = F.sum("__tr").over(_last(p, keys))
+        bp = F.col("__cbp") - F.lag("__cbp", p).over(_w(keys))
+        tr = F.col("__ctr") - F.lag("__ctr", p).over(_w(keys))
         return F.when(tr == 0, F.lit(0.0)).otherwise(bp / tr)
 
     value = (avg_ratio(short) * 4.0 + avg_ratio(mid) * 2.0 + avg_ratio(long_)) * 100.0 / 7.0
-    return out.withColumn("ULTOSC", _from_row(long_, value)).drop("__tr", "__bp")
+    return out.withColumn("ULTOSC", _from_row(long_, value)).drop("__tr", "__bp", "__cbp", "__ctr")
 
 
 def add_money_flow_index(df: DataFrame, n: int = 14, keys=None) -> DataFrame:

@@ -268,9 +268,16 @@ def add_recursive_indicators(blocked: DataFrame, which: tuple[str, ...] = ("RSI"
     out = blocked.groupBy(*keys).applyInPandas(run, schema=schema_ddl)
     if "ADX" not in which:
         return out
+    from pyspark import StorageLevel
+
     from candlecast.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    out = out.checkpoint(eager=True)
+    # The block maps are read twice (summary and final join).  Persisting before the
+    # checkpoint makes the Python pass run once; the checkpoint then writes from the
+    # cache to the shared folder and cuts the lineage, and the cache is released.
+    cached = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
     series = keys[:-1]
     summary = (out.filter(~F.col("is_halo")).groupBy(*keys)
                .agg(F.max_by("__adx_p", "row_index").alias("__p"), F.max_by("__adx_q", "row_index").alias("__q")))
