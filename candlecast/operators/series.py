@@ -135,7 +135,8 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 
 
 def fill_gaps(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
-              keys: list[str] | None = None, with_row_index: bool = False) -> DataFrame:
+              keys: list[str] | None = None, with_row_index: bool = False,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per grid step from each series' first to last candle, with ``datetime``.
 
     ``keys`` name a series (default ``product_id``; ``[product_id, split]``
@@ -143,7 +144,7 @@ def fill_gaps(candles: DataFrame, step_ms: int = 60_000, include_last: bool = Tr
     rules and the layout; ``include_last=False`` drops each series' last row.
     """
     keys = keys or ["product_id"]
-    blocked = fill_gaps_blocked(candles, step_ms, include_last, keys, halo_rows=0)
+    blocked = fill_gaps_blocked(candles, step_ms, include_last, keys, block_rows=block_rows, halo_rows=0)
     out = own_rows(blocked)
     cols = [*keys, *[c for c in CANDLE_COLUMNS if c not in keys],
             ms_to_timestamp("timestamp").alias("datetime"), "is_filled"]
