@@ -18,8 +18,16 @@ from candlecast.operators.candles import CANDLE_COLUMNS
 # that no task or window group ever holds a whole product history.  Each block
 # also carries ``halo`` rows copied from the end of the previous block, which
 # give window frames and restarted smoothers their look-back.  A block plus
-# its halo stays under Spark's in-memory window buffer (4096 rows).
+# its halo stays under Spark's in-memory window buffer (see block_rows_for).
 BLOCK_ROWS = 3200
+# The session setting that bounds the rows a window group keeps in memory before spilling.
+WINDOW_BUFFER_CONF = "spark.sql.windowExec.buffer.in.memory.threshold"
+
+
+def block_rows_for(spark, halo_rows: int, ahead_rows: int = 0) -> int:
+    """Own rows per block so that a block plus its halo fits the session's in-memory window buffer."""
+    buffer = int(spark.conf.get(WINDOW_BUFFER_CONF, "4096"))
+    return max(buffer - halo_rows - ahead_rows, halo_rows, 64)
 HALO_ROWS = 800
 SHORT_HALO_ROWS = 64
 

@@ -42,7 +42,8 @@ def build_matrix(candles: DataFrame, window_sec: int = 60, prediction_window_sec
     split = ops.time_split(candles, last_n_days_to_test)
     halo = required_halo(periods, h)
     blocked = ops.fill_gaps_blocked(split, step_ms=window_sec * 1000, keys=SPLIT_KEYS,
-                                    block_rows=max(4096 - halo - h, halo), halo_rows=halo, ahead_rows=h)
+                                    block_rows=ops.block_rows_for(candles.sparkSession, halo, h), halo_rows=halo,
+                                    ahead_rows=h)
     labelled = ops.forward_return(blocked, h, keys=[*SPLIT_KEYS, "block"], keep_null=True)
     feats = add_features(labelled, h, periods, keys=[*SPLIT_KEYS, "block"])
     own = feats.filter(~F.col("is_halo")).dropna(subset=[*FEATURE_ORDER, "target"])
@@ -359,7 +360,7 @@ def latest_feature_rows(candles: DataFrame, window_sec: int, prediction_window_s
     """
     h = ops.check_horizon(window_sec, prediction_window_sec)
     halo = required_halo(None, h)
-    blocked = ops.fill_gaps_blocked(candles, step_ms=window_sec * 1000, block_rows=max(4096 - halo, halo),
+    blocked = ops.fill_gaps_blocked(candles, step_ms=window_sec * 1000, block_rows=ops.block_rows_for(candles.sparkSession, halo),
                                     halo_rows=halo)
     last_block = F.col("row_index") == F.col("series_rows") - 1
     feats = add_features(blocked, h)

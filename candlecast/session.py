@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Window groups of a blocked series (a block plus its halo) stay in memory up to this many
+    # rows; series blocks are sized from it, so fewer, larger blocks carry less halo overhead.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
 }
 
 
