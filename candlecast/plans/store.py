@@ -103,3 +103,12 @@ def dashboard_view(spark: SparkSession, tables_dir: str, n: int = 20, as_of_ms:
 def latest_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest current one-minute candle of each product with its close and time."""
     return lookups.latest_per_product(current_minute_candles(spark, tables_dir))
+
+
+def order_by_time(spark: SparkSession, tables_dir: str, window_sec: int = 60) -> DataFrame:
+    """Every current candle in ascending time (then product), as a final, range-partitioned sort.
+
+    Inside the jobs the order lives in window specifications; a total order
+    is only produced for a result that is handed out, like this one.
+    """
+    return current_minute_candles(spark, tables_dir, window_sec).orderBy("timestamp", "product_id")

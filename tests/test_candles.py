@@ -35,3 +35,10 @@ def test_window_edges_ties_and_zero_volume(spark):
     tie = got[("BTC/USD", 240000)]
     assert (tie.open, tie.close, tie.volume, tie.vwap) == (103.0, 105.0, 2.0, 104.0)
     assert got[("ETH/USD", 60000)].vwap is None
+
+
+def test_order_by_time_is_ascending(spark, small_dir):
+    from candlecast.plans import store
+
+    rows = [(r.timestamp, r.product_id) for r in store.order_by_time(spark, small_dir).collect()]
+    assert rows == sorted(rows) and len(rows) > 0
