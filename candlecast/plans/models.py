@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 import json
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from candlecast.operators import series as ops
 from candlecast.operators.candle_table import current_candles
 from candlecast.operators.features import FEATURE_ORDER, add_features, required_halo
 from candlecast.operators.forecasting import FORECAST_COLUMNS, forecast_columns
-from candlecast.plans.common import current_minute_candles
 from candlecast.session import work_dir
 from candlecast.sources.tables import read_table
 

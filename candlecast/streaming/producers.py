@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlecast.sources import live_frames
-from candlecast.sources import trade_messages as tm
 from candlecast.streaming.candles import run_to_completion
 
 LIVE_FRAME_SCHEMA = "frame_id BIGINT, conn_id BIGINT, received_at TIMESTAMP, payload STRING"
