@@ -200,10 +200,10 @@ def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str
         model = est.fit(rows)
         r = mops.absolute_errors(model.transform(rows.filter("__valid")), []).first()
         rows.unpersist()
-        return p, f, t, float(r["mae"]) if r["mae"] is not None else None, int(r["n"])
+        return p, f, t, float(r["mae"]) if r["mae"] is not None else None, int(r["n"]), len(model.trees)
 
     out = mops.run_parallel(tasks, fit, parallelism)
-    return spark.createDataFrame(out, "product_id STRING, fold INT, trial INT, mae DOUBLE, n BIGINT")
+    return spark.createDataFrame(out, "product_id STRING, fold INT, trial INT, mae DOUBLE, n BIGINT, trees INT")
 
 
 def _fit_gbt_products(matrix: DataFrame, settings_per_product: dict[str, dict], features: list[str],
@@ -256,14 +256,18 @@ def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 2, k: int = 3,
     matrix = _matrix(spark, tables_dir)
     folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
     errs = _gbt_fold_errors(folded, settings, features)
-    cv = errs.groupBy("product_id", "trial").agg(F.avg("mae").alias("cv_mae"))
-    best = {r["product_id"]: (r["trial"], r["cv_mae"]) for r in
-            cv.groupBy("product_id").agg(F.min_by("trial", F.struct("cv_mae", "trial")).alias("trial"),
-                                         F.min("cv_mae").alias("cv_mae")).collect()}
-    rows = _fit_gbt_products(matrix, {p: settings[t] for p, (t, _) in best.items()}, features)
+    cv = errs.groupBy("product_id", "trial").agg(F.avg("mae").alias("cv_mae"), F.avg("trees").alias("trees"))
+    best = {r["product_id"]: (r["trial"], r["cv_mae"], r["trees"]) for r in
+            cv.groupBy("product_id").agg(F.min_by(F.struct("trial", "trees"), F.struct("cv_mae", "trial")).alias("b"),
+                                         F.min("cv_mae").alias("cv_mae"))
+            .select("product_id", "b.trial", "cv_mae", "b.trees").collect()}
+    # The winner is refitted on all training rows with the number of trees its early-stopped fold
+    # fits kept on average: the refit has no held-out block to stop on.
+    refit = {p: dict(settings[t], n_estimators=max(1, int(round(trees or 1)))) for p, (t, _, trees) in best.items()}
+    rows = _fit_gbt_products(matrix, refit, features)
     report = spark.createDataFrame(rows, GBT_REPORT).drop("model_path")
     chosen = spark.createDataFrame(
-        [(p, t, float(cv_) if cv_ is not None else None, json.dumps(settings[t])) for p, (t, cv_) in best.items()],
+        [(p, t, float(cv_) if cv_ is not None else None, json.dumps(refit[p])) for p, (t, cv_, _) in best.items()],
         "product_id STRING, trial INT, cv_mae DOUBLE, settings STRING")
     promoted = F.coalesce(F.col("test_mae") < F.col("baseline_test_mae"), F.lit(False))
     return report.join(chosen, "product_id").withColumn("promoted", promoted)
