@@ -107,3 +107,21 @@ def test_tree_settings_outside_mllib_are_rejected():
         mops.gbt_params(max_depth=50)
     with pytest.raises(ValueError):
         mops.gbt_params(reg_alpha=0.1)
+
+
+def test_lasso_fold_search_prefers_the_alpha_that_finds_a_planted_signal(spark):
+    from candlecast.plans.models import _fold_rows, _lasso_fold_errors
+
+    rng = np.random.default_rng(21)
+    rows = []
+    for i in range(400):
+        a, b = rng.normal(), rng.normal()
+        # Made-up training rows: the label follows f0, f1 is noise.
+        rows.append(("P/USD", "train", 60_000 * i, i // 150, float(a), float(b), float(0.5 * a + rng.normal(scale=0.05))))
+    matrix = spark.createDataFrame(rows, "product_id STRING, split STRING, timestamp BIGINT, block BIGINT, "
+                                         "f0 DOUBLE, f1 DOUBLE, target DOUBLE")
+    errs = _lasso_fold_errors(_fold_rows(matrix, 3, 0), [1e-3, 10.0], ["f0", "f1"])
+    cv = {r["alpha"]: r["cv"] for r in errs.groupBy("alpha").agg(F.avg("mae").alias("cv")).collect()}
+    assert cv[1e-3] < 0.1 < cv[10.0]
+    baseline = errs.filter(F.col("alpha") == 10.0).agg(F.avg("baseline_mae")).first()[0]
+    assert abs(cv[10.0] - baseline) < 0.05
