@@ -108,6 +108,40 @@ def fit_lasso_groups(stats: DataFrame, group: list[str], alphas: list[float]) ->
     return spark.createDataFrame(out, schema)
 
 
+def fit_lasso_expanding(stats: DataFrame, group: list[str], first_fold: str, folds: int,
+                        alphas: list[float]) -> DataFrame:
+    """Solve expanding-window folds from statistics grouped by each row's first training fold.
+
+    A row whose first training fold is ``j`` trains every fold ``i >= j``, so
+    fold ``i``'s statistics are the sum over ``j <= i``: the rows are never
+    copied per fold.  One output row per group, fold and alpha (``fold``
+    replaces ``first_fold``).
+    """
+    spark: SparkSession = stats.sparkSession
+    by_group: dict[tuple, dict[int, object]] = {}
+    for row in stats.collect():
+        by_group.setdefault(tuple(row[g] for g in group), {})[int(row[first_fold])] = row
+    out = []
+    for key, parts in by_group.items():
+        acc = None
+        for i in range(folds):
+            r = parts.get(i)
+            if r is not None:
+                part = [r["n"], np.asarray(r["sx"]), r["sy"], np.asarray(r["sxy"]), np.asarray(r["sxx"])]
+                acc = part if acc is None else [a + b for a, b in zip(acc, part)]
+            if acc is None or acc[0] == 0:
+                continue
+            for a in alphas:
+                b, w, mu, sd = solve_lasso(int(acc[0]), acc[1], float(acc[2]), acc[3], acc[4], a)
+                out.append((*key, i, float(a), b, [float(v) for v in w], [float(v) for v in mu],
+                            [float(v) for v in sd], int(acc[0])))
+    types = {f.name: f.dataType.simpleString() for f in stats.schema.fields}
+    schema = ", ".join([f"`{g}` {types[g]}" for g in group] +
+                       ["fold INT", "alpha DOUBLE", "intercept DOUBLE", "weight ARRAY<DOUBLE>", "mean ARRAY<DOUBLE>",
+                        "std ARRAY<DOUBLE>", "n BIGINT"])
+    return spark.createDataFrame(out, schema)
+
+
 def linear_prediction(features: list[str]) -> Column:
     """``intercept + sum(weight[j] * (x_j - mean[j]) / std[j])`` over the joined model columns."""
     total = F.col("intercept")

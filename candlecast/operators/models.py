@@ -60,6 +60,21 @@ def assign_folds(df: DataFrame, k: int, gap: int = 0) -> DataFrame:
     return tests.unionByName(trains)
 
 
+def fold_marks(df: DataFrame, k: int, gap: int = 0) -> DataFrame:
+    """Add ``first_train_fold`` (the first fold whose training rows include the row) and ``test_fold``.
+
+    The row trains every fold from ``first_train_fold`` to ``k - 1`` and is
+    tested in ``test_fold``; either is NULL when it does not apply.  Same
+    folds as :func:`assign_folds`, without one copy of a row per fold.
+    """
+    m = (F.col("n") / (k + 1)).cast("long")
+    start = F.col("n") - k * m
+    test_fold = F.when((m > 0) & (F.col("pos") >= start), ((F.col("pos") - start) / m).cast("int"))
+    lowest = F.greatest(F.lit(0), (F.floor((F.col("pos") - start + gap) / m) + 1).cast("int"))
+    first_train = F.when((m > 0) & (lowest <= k - 1), lowest)
+    return df.withColumn("first_train_fold", first_train).withColumn("test_fold", test_fold)
+
+
 def gbt_params(n_estimators: int = 100, max_depth: int = 6, learning_rate: float = 0.3, subsample: float = 1.0,
                colsample: float = 1.0, reg_alpha: float | None = None, reg_lambda: float | None = None) -> dict:
     """Boosted-tree settings checked against what MLlib's trees can do.

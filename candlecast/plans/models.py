@@ -116,12 +116,21 @@ def _fold_rows(matrix: DataFrame, k: int, gap: int) -> DataFrame:
     return mops.assign_folds(mops.positions(train, ["product_id"]), k, gap)
 
 
-def _lasso_fold_errors(folded: DataFrame, alphas: list[float], features: list[str]) -> DataFrame:
-    """MAE per product, fold and alpha: one aggregate for all Gram statistics, one scoring pass."""
+def _lasso_fold_errors(matrix: DataFrame, alphas: list[float], features: list[str], k: int,
+                       gap: int = 0) -> DataFrame:
+    """MAE per product, fold and alpha of expanding folds over each product's training rows.
+
+    One aggregate of Gram statistics keyed by each row's first training fold
+    gives every fold's model (cumulative sums on the driver, bounded by
+    products x folds); one pass scores each test row with its fold's models.
+    """
     keys = ["product_id", "fold"]
-    stats = linear.gram_statistics(folded.filter(F.col("role") == "train"), keys, features, "target")
-    fitted = linear.fit_lasso_groups(stats, keys, alphas).drop("n")
-    tests = folded.filter(F.col("role") == "test")
+    train = matrix.filter(F.col("split") == "train")
+    marked = mops.fold_marks(mops.positions(train, ["product_id"]), k, gap)
+    stats = linear.gram_statistics(marked.filter(F.col("first_train_fold").isNotNull()),
+                                   ["product_id", "first_train_fold"], features, "target")
+    fitted = linear.fit_lasso_expanding(stats, ["product_id"], "first_train_fold", k, alphas).drop("n")
+    tests = marked.filter(F.col("test_fold").isNotNull()).withColumnRenamed("test_fold", "fold")
     return mops.absolute_errors(_score_linear(tests, fitted, keys, features), [*keys, "alpha"])
 
 
@@ -138,10 +147,10 @@ def cross_validate(spark: SparkSession, tables_dir: str, estimator: str = "lasso
     features = features or FEATURE_ORDER
     k = k or (4 if estimator == "lasso" else 3)
     matrix = _matrix(spark, tables_dir)
-    folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
     if estimator == "lasso":
-        errs = _lasso_fold_errors(folded, [alpha], features).drop("alpha")
+        errs = _lasso_fold_errors(matrix, [alpha], features, k, gap).drop("alpha")
     elif estimator == "gbt":
+        folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
         errs = _gbt_fold_errors(folded, [mops.gbt_params(**(gbt or {}))], features).drop("trial")
     else:
         raise ValueError(f"unknown estimator {estimator!r}")
@@ -161,8 +170,7 @@ def tune_lasso(spark: SparkSession, tables_dir: str, trials: int = 20, k: int =
     features = features or FEATURE_ORDER
     alphas = mops.sample_alphas(trials, seed)
     matrix = _matrix(spark, tables_dir)
-    folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
-    errs = _lasso_fold_errors(folded, alphas, features)
+    errs = _lasso_fold_errors(matrix, alphas, features, k, gap)
     cv = errs.groupBy("product_id", "alpha").agg(F.avg("mae").alias("cv_mae"))
     best = cv.groupBy("product_id").agg(F.min_by("alpha", F.struct("cv_mae", "alpha")).alias("alpha"),
                                         F.min("cv_mae").alias("cv_mae")).collect()

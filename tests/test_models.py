@@ -120,7 +120,17 @@ def test_lasso_fold_search_prefers_the_alpha_that_finds_a_planted_signal(spark):
         rows.append(("P/USD", "train", 60_000 * i, i // 150, float(a), float(b), float(0.5 * a + rng.normal(scale=0.05))))
     matrix = spark.createDataFrame(rows, "product_id STRING, split STRING, timestamp BIGINT, block BIGINT, "
                                          "f0 DOUBLE, f1 DOUBLE, target DOUBLE")
-    errs = _lasso_fold_errors(_fold_rows(matrix, 3, 0), [1e-3, 10.0], ["f0", "f1"])
+    errs = _lasso_fold_errors(matrix, [1e-3, 10.0], ["f0", "f1"], 3, 0)
+    # The same errors as fitting each fold on an explicit copy of its training rows.
+    folded = _fold_rows(matrix, 3, 0)
+    for fold in range(3):
+        tr = np.array([(r.f0, r.f1, r.target) for r in folded.filter((F.col("fold") == fold) & (F.col("role") == "train")).collect()])
+        b, w, mu, sd = linear.solve_lasso(len(tr), tr[:, :2].sum(0), tr[:, 2].sum(), tr[:, :2].T @ tr[:, 2],
+                                          (tr[:, :2].T @ tr[:, :2])[np.triu_indices(2)], 1e-3)
+        te = np.array([(r.f0, r.f1, r.target) for r in folded.filter((F.col("fold") == fold) & (F.col("role") == "test")).collect()])
+        want = np.abs(te[:, 2] - (b + ((te[:, :2] - mu) / sd) @ w)).mean()
+        got = errs.filter((F.col("fold") == fold) & (F.col("alpha") == 1e-3)).first()["mae"]
+        assert abs(got - want) < 1e-9
     cv = {r["alpha"]: r["cv"] for r in errs.groupBy("alpha").agg(F.avg("mae").alias("cv")).collect()}
     assert cv[1e-3] < 0.1 < cv[10.0]
     baseline = errs.filter(F.col("alpha") == 10.0).agg(F.avg("baseline_mae")).first()[0]
