@@ -135,3 +135,32 @@ def test_lasso_fold_search_prefers_the_alpha_that_finds_a_planted_signal(spark):
     assert cv[1e-3] < 0.1 < cv[10.0]
     baseline = errs.filter(F.col("alpha") == 10.0).agg(F.avg("baseline_mae")).first()[0]
     assert abs(cv[10.0] - baseline) < 0.05
+
+
+def test_a_tie_or_a_failed_run_is_not_promoted(spark):
+    from candlecast.operators import registry
+
+    # Made-up runs: better, tied, worse, failed (no test MAE), and a horizon of 1.5 candles.
+    runs = spark.createDataFrame(
+        [(1, "A/USD", 0.1, 0.2, 60, 300), (2, "A/USD", 0.2, 0.2, 60, 300), (3, "A/USD", 0.3, 0.2, 60, 300),
+         (4, "A/USD", None, 0.2, 60, 300), (5, "A/USD", 0.1, 0.2, 300, 450)],
+        "run_id INT, product_id STRING, test_mae DOUBLE, baseline_test_mae DOUBLE, ohlc_window_sec INT, "
+        "prediction_window_sec INT")
+    got = {r.run_id: (r.promoted, r.horizon_ok) for r in registry.promotion(runs).collect()}
+    assert got == {1: (True, True), 2: (False, True), 3: (False, True), 4: (False, True), 5: (True, False)}
+
+
+def test_saved_trees_predict_the_same_after_loading(spark, tmp_path):
+    from pyspark.ml.regression import GBTRegressionModel
+
+    rng = np.random.default_rng(4)
+    # Made-up rows for a small fit.
+    rows = [(float(a), float(b), float(0.3 * a)) for a, b in rng.normal(size=(200, 2))]
+    df = mops.with_vector(spark.createDataFrame(rows, "f0 DOUBLE, f1 DOUBLE, target DOUBLE"), ["f0", "f1"])
+    model = mops.gbt_estimator(mops.gbt_params(n_estimators=5, max_depth=3)).fit(df)
+    path = str(tmp_path / "model")
+    model.write().overwrite().save(path)
+    again = GBTRegressionModel.load(path)
+    a = [r.prediction for r in model.transform(df).collect()]
+    b = [r.prediction for r in again.transform(df).collect()]
+    assert a == b
