@@ -21,6 +21,10 @@ CODES[65:91] = CODES[97:123]
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
+# Bytes that end a word where punctuation is ignored: all of ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -53,10 +57,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, each row's first word position (with the end), and the words' byte starts."""
     word = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(SPACE[data], out=word[:-1])
+    np.logical_not(apart[data], out=word[:-1])
     begins, ends = word[:-1].copy(), word[:-1].copy()
     cut = offsets[(offsets > 0) & (offsets < len(data))]
     joined_before = word[:-2] if len(data) else word[:0]
