@@ -25,6 +25,7 @@ from candlecast.llm.text_hashing import mix, shingle_sets
 GROUPS, DEPTH = 12, 3
 FLIPS, FACTORS = np.random.default_rng(3).integers(1, 1 << 63, (2, 2 * GROUPS * DEPTH), dtype=np.uint64)
 HUB_ROUNDS = 2
+CHUNK_ROWS = 400
 
 
 def hash_groups(shingles: np.ndarray) -> np.ndarray:
@@ -84,6 +85,37 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
+def links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between members ``(key, id, component)`` of one key that lie in different components.
+
+    Members are dealt into chunks, and each pair of chunks is compared in a task of its own on the full sets,
+    so neither a large key nor the number of its pairs meets in one place; only links leave the tasks.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
+    dealt = members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("id"), "chunks"))
+    dealt = dealt.select("key", "id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    dealt = dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+        held = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+        lengths = np.array([len(s) for s in held])
+        values, places = np.unique(np.concatenate(held), return_inverse=True)
+        starts = np.cumsum(lengths) - lengths
+        names, counts = np.unique(components, return_counts=True)
+        links = []
+        # Every pair across components has a member outside the largest one.
+        for own in np.flatnonzero(components != names[counts.argmax()]):
+            marked = np.zeros(len(values), dtype=np.int64)
+            marked[places[starts[own]:starts[own] + lengths[own]]] = 1
+            common = np.add.reduceat(marked[places], starts)
+            near = 100 * common >= percent * (lengths + lengths[own] - common)
+            links += [(min(ids[own], b), max(ids[own], b)) for b in ids[near & (components != components[own])]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.join(sets, "id").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -92,8 +124,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets are joined before any comparison.  Rows that repeat a doc_id are all returned, a null doc_id
     links with nothing and is kept.
 
-    Within a table key every document is compared with the smallest one first; later rounds compare only
-    members of different components, so a large group of copies costs one comparison per member and key.
+    Within a table key every document is first compared with the one that shares most keys with others, which
+    joins most of a group of copies; only members left in different components are then compared with each other.
     """
     profiles = materialize(shingle_profiles(docs, width), "shingles")
     known = profiles.where("doc_id is not null and n_shingles > 0")
@@ -110,22 +142,30 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = materialize(docs.select("doc_id", "text").join(candidates, "doc_id").dropDuplicates(["doc_id"])
                            .mapInArrow(pack, "id long, shingles binary"), "candidates")
 
+    # A text that many others were copied from shares more keys with them than they do with each other.
+    # Compared first, it joins most of its group at once.
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n"))
+    fame = keys.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("fame"))
+    keys = materialize(keys.join(fame, "id"), "ranked-keys")
     links, labels = None, keys.select("id", F.col("id").alias("component")).distinct()
+    rank = F.struct("fame", -F.col("id"))
     for turn in range(HUB_ROUNDS + 1):
         named = keys.join(labels, "id") if turn else keys.withColumn("component", F.col("id"))
-        open_keys = named.groupBy("key").agg(F.min_by("id", "component").alias("low"), F.min("component").alias("c1"),
-                                             F.max_by("id", "component").alias("high"), F.max("component").alias("c2"))
-        open_keys = open_keys.where("c1 <> c2")
+        if turn:
+            named = named.join(hubs, ["key", "id"], "left_anti")
+        open_keys = named.groupBy("key").agg(
+            F.max_by("id", rank).alias("hub"), F.max_by("component", rank).alias("own"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         if turn < HUB_ROUNDS:
-            hub, own = ("low", "c1") if turn % 2 == 0 else ("high", "c2")
-            pairs = (named.join(open_keys, "key").where(F.col("component") != F.col(own))
-                          .select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")))
+            open_keys = materialize(open_keys.select("key", "hub", "own"), "hubs")
+            pairs = (named.join(open_keys, "key").where("component <> own")
+                          .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+            used = open_keys.select("key", F.col("hub").alias("id"))
+            hubs = used if not turn else hubs.union(used)
+            found = confirmed(pairs.distinct(), sets, percent)
         else:
-            rest = materialize(named.join(open_keys.select("key"), "key"), "rest")
-            other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = (rest.withColumnRenamed("id", "a").join(other, "key")
-                         .where("a < b and component <> other").select("a", "b"))
-        found = materialize(confirmed(pairs.distinct(), sets, percent), "links")
+            found = links_across(named.join(open_keys.select("key"), "key"), sets, percent).distinct()
+        found = materialize(found, "links")
         links = found if links is None else links.union(found)
         components = materialize(connected_components(links), "components")
         labels = (keys.select("id").distinct().join(components, "id", "left")
