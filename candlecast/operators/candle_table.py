@@ -237,8 +237,13 @@ _VIEWS: dict[str, tuple[str, int]] = {}
 
 def register_feature_view(spark: SparkSession, candles: DataFrame, name: str, version: int,
                           window_sec: int) -> str:
-    """Register ``candles`` as the temp view ``<name>_v<version>`` bound to one window size."""
+    """Register ``candles`` as the temp view ``<name>_v<version>`` bound to one window size.
+
+    A view that is bound to another window size is not bound anew; ask for a new version instead.
+    """
     view = f"{name}_v{version}"
+    if _VIEWS.get(view, (name, window_sec))[1] != window_sec:
+        raise ValueError(f"feature view {view} is bound to {_VIEWS[view][1]}-second candles, not {window_sec}")
     candles.createOrReplaceTempView(view)
     _VIEWS[view] = (name, window_sec)
     return view

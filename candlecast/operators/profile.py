@@ -69,6 +69,8 @@ def fingerprint(df: DataFrame, group: list[str], columns: list[str] | None = Non
     """
     columns = columns or CANDLE_COLUMNS
     canon = [F.col(c) + F.lit(0.0) if dict(df.dtypes)[c] == "double" else F.col(c) for c in columns]
+    # The hash skips nulls, so which columns are null is hashed as well.
+    canon.append(F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns]))
     h1 = F.xxhash64(*canon).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("candlecast"), *canon).cast("decimal(38,0)")
     agg = df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("__s1"), F.sum(h2).alias("__s2"))

@@ -25,9 +25,15 @@ WINDOW_BUFFER_CONF = "spark.sql.windowExec.buffer.in.memory.threshold"
 
 
 def block_rows_for(spark, halo_rows: int, ahead_rows: int = 0) -> int:
-    """Own rows per block so that a block plus its halo fits the session's in-memory window buffer."""
+    """Own rows per block so that a block plus its halo fits the session's in-memory window buffer.
+
+    A block is never shorter than its look-back or look-ahead, because those rows are copied from the
+    neighbouring block alone; with very long ones a window group spills instead of losing rows.
+    """
     buffer = int(spark.conf.get(WINDOW_BUFFER_CONF, "4096"))
-    return max(buffer - halo_rows - ahead_rows, halo_rows, 64)
+    return max(buffer - halo_rows - ahead_rows, halo_rows, ahead_rows, 64)
+
+
 HALO_ROWS = 800
 SHORT_HALO_ROWS = 64
 

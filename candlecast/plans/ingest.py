@@ -71,7 +71,9 @@ def validate_trades(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAUL
     raw = F.when(~F.col("valid"), F.col("value"))
     (checked.select("message_id", "reason", *tm.TRADE_COLUMNS, raw.alias("value"), "valid")
      .write.mode("overwrite").partitionBy("valid").parquet(out))
-    return spark.read.parquet(out).select("message_id", "valid", "reason", *tm.TRADE_COLUMNS)
+    # The partition column comes back as text from its folder names.
+    return spark.read.parquet(out).withColumn("valid", F.col("valid").cast("boolean")).select(
+        "message_id", "valid", "reason", *tm.TRADE_COLUMNS)
 
 
 def quarantined_trades(spark: SparkSession, validated_dir: str) -> DataFrame:
@@ -133,8 +135,8 @@ def historical_trade_producer(spark: SparkSession, tables_dir: str, last_n_days:
     """History pages to trade messages of the range, written to the backfill topic folder."""
     trades = in_backfill_range(trades_from_pages(spark, tables_dir), as_of_ms, last_n_days, products)
     path = out_dir or work_dir(spark, "backfill-topic")
-    messages = tm.trades_to_messages(trades).join(trades.select("seq", "product_id", "price", "volume", "timestamp_ms"), "seq")
-    messages.write.mode("overwrite").parquet(path)
+    messages = trades.withColumn("key", F.col("product_id")).withColumn("value", tm.message_value())
+    messages.select(*MESSAGE_COLUMNS, "value").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
 
 

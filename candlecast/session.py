@@ -46,8 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster that folder is set by the deployment and is visible to every
-    executor.  Only when it is unset (a local test session) a fresh local
-    folder is created and registered.
+    executor.  Where it is unset, a session on a local master gets a
+    fresh local folder, and any other one fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="candlecast-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

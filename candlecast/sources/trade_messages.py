@@ -18,6 +18,7 @@ TRADE_SCHEMA_DDL = "product_id STRING, price DOUBLE, volume DOUBLE, timestamp_ms
 # Characters JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Reject reasons, in the order the checks are applied.
 REASONS = ("unparsable", "missing_field", "bad_type", "bad_time")
 
@@ -26,6 +27,11 @@ def _field_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def _number(name: str, as_type: str) -> Column:
+    """Text that holds a plain decimal number; Spark's cast alone would take NaN, Infinity and 1.5f too."""
+    return F.when(F.col(name).rlike(NUMBER), F.col(name).try_cast(as_type))
+
+
 def parse_trade_values(df: DataFrame, value_col: str = "value", seq_col: str = "message_id",
                        as_of_ms: int | None = None) -> DataFrame:
     """Add ``valid``, ``reason`` and the four typed trade fields plus ``seq`` to ``df``.
@@ -54,9 +60,9 @@ def parse_trade_values(df: DataFrame, value_col: str = "value", seq_col: str = "
     ).drop("__v")
     typed = fields.select(
         "*",
-        F.col("__price_t").try_cast("double").alias("__price"),
-        F.col("__volume_t").try_cast("double").alias("__volume"),
-        F.col("__ts_t").try_cast("decimal(38,9)").alias("__ts"),
+        _number("__price_t", "double").alias("__price"),
+        _number("__volume_t", "double").alias("__volume"),
+        _number("__ts_t", "decimal(38,9)").alias("__ts"),
     )
     missing = (F.col("__pid").isNull() | F.col("__price_t").isNull() | F.col("__volume_t").isNull()
                | F.col("__ts_t").isNull())
@@ -112,14 +118,18 @@ def validate_trade_messages(messages: DataFrame, as_of_ms: int) -> DataFrame:
     return parsed.select("message_id", "valid", "reason", *TRADE_COLUMNS)
 
 
+def message_value() -> Column:
+    """The JSON text of a trade message."""
+    return F.to_json(F.struct("product_id", "price", "volume", "timestamp_ms"))
+
+
 def trades_to_messages(trades: DataFrame) -> DataFrame:
     """Trades as topic messages: ``seq``, ``key`` = product and a JSON ``value``.
 
     The value holds exactly product_id, price, volume and timestamp_ms as JSON
     text and numbers, so parsing it back returns the same four values.
     """
-    value = F.to_json(F.struct("product_id", "price", "volume", "timestamp_ms"))
-    return trades.select(F.col("seq"), F.col("product_id").alias("key"), value.alias("value"))
+    return trades.select(F.col("seq"), F.col("product_id").alias("key"), message_value().alias("value"))
 
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",

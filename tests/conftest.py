@@ -5,11 +5,9 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
-import pandas as pd
 import pytest
 
 from candlecast.session import build_session
@@ -60,40 +58,3 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def duck_medium(medium_dir):
     return duck_for(medium_dir)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str],
-                     rel: float = 1e-9, abs_: float = 1e-9) -> None:
-    """Same key set and, per key, equal values (floats within tolerance, NULL = NaN)."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    a = actual.sort_values(key, kind="mergesort").reset_index(drop=True)
-    e = expected.sort_values(key, kind="mergesort").reset_index(drop=True)
-    bad = []
-    for col in a.columns:
-        for i, (x, y) in enumerate(zip(a[col].tolist(), e[col].tolist())):
-            x, y = _norm(x), _norm(y)
-            if x is None or y is None:
-                ok = x is None and y is None
-            elif isinstance(x, float) or isinstance(y, float):
-                ok = math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_)
-            else:
-                ok = x == y
-            if not ok:
-                bad.append((col, i, a.loc[i, key].tolist(), x, y))
-                if len(bad) > 10:
-                    break
-    assert not bad, bad[:10]

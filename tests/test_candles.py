@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from candlecast.operators.candles import candles_from_trades
 from candlecast.plans import candles, reference_sql
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 
 def test_ohlcv_matches_reference_sql(spark, medium_dir, duck_medium):
