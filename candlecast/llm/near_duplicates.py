@@ -25,7 +25,7 @@ from candlecast.llm.text_hashing import mix, shingle_sets
 GROUPS, DEPTH = 12, 3
 FLIPS, FACTORS = np.random.default_rng(3).integers(1, 1 << 63, (2, 2 * GROUPS * DEPTH), dtype=np.uint64)
 HUB_ROUNDS = 1
-CHUNK_ROWS = 400
+CHUNK_ROWS = 2048
 
 
 def hash_groups(shingles: np.ndarray) -> np.ndarray:
