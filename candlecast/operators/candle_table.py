@@ -3,7 +3,7 @@
 Writes are appended as batches tagged with a write sequence; a read resolves
 each primary key to its newest write.  Resolution is a hash aggregate with
 ``max_by(column, write_seq)`` per column, so it needs one exchange on the key
-and never sorts whole partitions.  A replayed batch lands in the same
+and never sorts whole partitions.  A replayed batch lands in its writer's
 ``batch_id`` partition with the same content, so it changes nothing.
 """
 
@@ -67,22 +67,27 @@ class CandleTable:
 
     Layout under ``root``::
 
-        log/window_sec=<w>/batch_id=<n>/                     appended writes with write_seq
+        log/window_sec=<w>/writer=<job>/batch_id=<n>/        appended writes with write_seq
         compacted/window_sec=<w>/date=<yyyy-MM-dd>/gen=<g>/  resolved rows of a date as of compaction g
         dates/                                              (window_sec, date, gen) per compacted date
-        manifest/                                           (gen, through_batch) rows
+        manifest/                                           (gen, through, last_seq) rows
 
-    A compaction rewrites only the dates its new log batches touched, into a
-    new ``gen`` folder per date; other dates keep their earlier files.  Reads
-    take, per date, the newest generation the manifest names plus the log
-    batches written after it, and resolve by key, so a reader never sees a
+    Batch ids count per writer, so jobs that share a table never replace each
+    other's batches.  A compaction rewrites only the dates its new log batches
+    touched, into a new ``gen`` folder per date; other dates keep their earlier
+    files.  Reads take, per date, the newest generation the manifest names plus
+    each writer's later batches, and resolve by key, so a reader never sees a
     half-written generation and nothing being read is overwritten.  One
-    writer is assumed.  Filters on ``window_sec`` prune both folders and filters on
-    ``date`` prune the compacted rows; log files are sorted by product and
-    time, so their row-group statistics skip most of a time-range read.
+    compaction runs at a time.  Filters on ``window_sec`` prune both folders and
+    filters on ``date`` prune the compacted rows; log files are sorted by product
+    and time, so their row-group statistics skip most of a time-range read.
     """
 
     KEY = ["window_sec", "product_id", "timestamp"]
+    LOG_SCHEMA = ("product_id STRING, timestamp BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+                  "volume DOUBLE, vwap DOUBLE, write_seq BIGINT, window_sec INT, writer STRING, batch_id BIGINT")
+    # Files of one compacted date: products are dealt to this many tasks.
+    FILES_PER_DATE = 8
 
     def __init__(self, spark: SparkSession, root: str, name: str = "ohlc", version: int = 1):
         self.spark = spark
@@ -109,49 +114,72 @@ class CandleTable:
         return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
 
     def create_if_absent(self) -> "CandleTable":
-        """Create an empty log with the declared schema when the table does not exist."""
+        """Create an empty log when the table does not exist."""
         if not self._exists(self.log_path):
-            schema = ("product_id STRING, timestamp BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, "
-                      "close DOUBLE, volume DOUBLE, vwap DOUBLE, write_seq BIGINT, "
-                      "window_sec INT, batch_id BIGINT")
-            (self.spark.createDataFrame([], schema).write.mode("append")
-             .partitionBy("window_sec", "batch_id").parquet(self.log_path))
+            (self.spark.createDataFrame([], self.LOG_SCHEMA).write.mode("append")
+             .partitionBy("window_sec", "writer", "batch_id").parquet(self.log_path))
         return self
 
-    def upsert(self, candles: DataFrame, batch_id: int, window_sec: int | None = None,
-               seq_col: str | None = None) -> None:
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
+
+    def upsert(self, candles: DataFrame, batch_id: int | None = None, window_sec: int | None = None,
+               seq_col: str | None = None, writer: str = "direct") -> None:
         """Append one batch of candle writes.
 
         ``candles`` carries ``window_sec`` or all rows get ``window_sec``.
-        ``seq_col`` orders writes (the newest wins); without it every row gets
-        ``write_seq = batch_id`` and duplicate keys inside the batch keep their
-        largest values, deterministically.  Writing the same ``batch_id`` again
-        replaces that batch with the same rows, so a replayed flush changes
-        nothing.
+        ``seq_col`` orders writes (the newest wins).  Without it the whole
+        batch is newer than everything written before, and duplicate keys
+        inside it keep their largest values, deterministically.
+
+        ``writer`` names the job; its ``batch_id`` values must increase, and
+        None takes the next one.  Writing an earlier ``batch_id`` again replaces
+        that batch and keeps its place in the order, so a replayed flush
+        changes nothing.
         """
         self.create_if_absent()
+        if batch_id is None:
+            last = self._log().filter(F.col("writer") == writer).agg(F.max("batch_id")).first()[0]
+            batch_id = 0 if last is None else last + 1
         df = clean_candles(candles)
         if window_sec is not None:
             df = df.withColumn("window_sec", F.lit(window_sec).cast("int"))
         if seq_col is None:
             df = (df.groupBy(*self.KEY)
                   .agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS])
-                  .withColumn("write_seq", F.lit(batch_id).cast("bigint")))
+                  .withColumn("write_seq", F.lit(self._place_in_order(writer, batch_id)).cast("bigint")))
         elif seq_col != "write_seq":
             df = df.withColumnRenamed(seq_col, "write_seq")
-        df = df.select(*CANDLE_COLUMNS, F.col("write_seq").cast("bigint"),
-                       F.col("window_sec").cast("int"),
-                       F.lit(batch_id).cast("bigint").alias("batch_id"))
-        # A batch replaces only its own (window size, batch) folders; every task writes one file
+        df = df.select(*CANDLE_COLUMNS, F.col("write_seq").cast("bigint"), F.col("window_sec").cast("int"),
+                       F.lit(writer).alias("writer"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        # A batch replaces only its own (window size, writer, batch) folders; every task writes one file
         # per window size, sorted so that row-group statistics bound product and time.
         (df.sortWithinPartitions("window_sec", "product_id", "timestamp").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("window_sec", "batch_id").parquet(self.log_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_sec", "writer", "batch_id")
+         .parquet(self.log_path))
+
+    def _place_in_order(self, writer: str, batch_id: int) -> int:
+        """Write sequence of an unnumbered batch: its own if it was written before, else above all others."""
+        own = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
+        earlier = self._log().filter(own).agg(F.max("write_seq")).first()[0]
+        if earlier is not None:
+            return earlier
+        manifest = self._manifest()
+        newest = self._newer_than(manifest).agg(F.max("write_seq")).first()[0]
+        compacted = manifest["last_seq"] if manifest is not None else None
+        return max([s for s in (newest, compacted) if s is not None], default=0) + 1
 
     def _manifest(self):
         if not self._exists(self.manifest_path):
             return None
-        rows = self.spark.read.parquet(self.manifest_path).orderBy(F.col("gen").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        return self.spark.read.parquet(self.manifest_path).orderBy(F.col("gen").desc()).first()
+
+    def _newer_than(self, manifest) -> DataFrame:
+        """Log rows of batches that the manifest's compaction has not taken in."""
+        log = self._log()
+        for writer, batch in (manifest["through"] if manifest is not None else {}).items():
+            log = log.filter((F.col("writer") != writer) | (F.col("batch_id") > batch))
+        return log
 
     @property
     def dates_path(self) -> str:
@@ -166,27 +194,28 @@ class CandleTable:
         keep using the previous state until it is complete.  A retried
         compaction replaces its own ``gen`` folders.
         """
-        log = self.spark.read.parquet(self.log_path)
-        last_batch = log.agg(F.max("batch_id")).collect()[0][0]
         previous = self._manifest()
-        through = previous["through_batch"] if previous is not None else None
-        if last_batch is None or (through is not None and last_batch <= through):
+        fresh = self._newer_than(previous)
+        marks = fresh.groupBy("writer").agg(F.max("batch_id").alias("batch"), F.max("write_seq").alias("seq")).collect()
+        if not marks:
             return
         gen = previous["gen"] + 1 if previous is not None else 1
-        fresh = log if through is None else log.filter(F.col("batch_id") > through)
-        fresh = fresh.drop("batch_id").withColumn("date", _date())
+        through = dict(previous["through"]) if previous is not None else {}
+        through.update({r["writer"]: r["batch"] for r in marks})
+        last_seq = max([r["seq"] for r in marks] + ([previous["last_seq"]] if previous is not None else []))
+        fresh = fresh.drop("writer", "batch_id").withColumn("date", _date())
         touched = fresh.select("window_sec", "date").distinct()
         old = self._compacted(previous["gen"] if previous is not None else None)
         if old is not None:
-            old = old.join(touched, ["window_sec", "date"], "left_semi")
-            fresh = fresh.unionByName(old)
+            fresh = fresh.unionByName(old.join(touched, ["window_sec", "date"], "left_semi"))
         writes = fresh.select(*self.KEY, *VALUE_COLUMNS, "write_seq")
         current = latest_by_key(writes, self.KEY, keep_seq=True)
+        part = F.pmod(F.hash("product_id"), F.lit(self.FILES_PER_DATE))
         (current.withColumn("date", _date()).withColumn("gen", F.lit(gen).cast("bigint"))
-         .repartition("window_sec", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .repartition("window_sec", "date", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_sec", "date", "gen").parquet(self.compacted_path))
         touched.withColumn("gen", F.lit(gen).cast("bigint")).write.mode("append").parquet(self.dates_path)
-        (self.spark.createDataFrame([(gen, int(last_batch))], "gen LONG, through_batch LONG")
+        (self.spark.createDataFrame([(gen, through, last_seq)], "gen LONG, through MAP<STRING, LONG>, last_seq LONG")
          .write.mode("append").parquet(self.manifest_path))
 
     def _compacted(self, gen: int | None) -> DataFrame | None:
@@ -211,12 +240,9 @@ class CandleTable:
 
     def raw_writes(self) -> DataFrame:
         self.create_if_absent()
-        log = self.spark.read.parquet(self.log_path)
         manifest = self._manifest()
-        if manifest is None:
-            return log.drop("batch_id")
-        log = log.filter(F.col("batch_id") > manifest["through_batch"]).drop("batch_id")
-        return log.unionByName(self._compacted(manifest["gen"]).drop("date"))
+        log = self._newer_than(manifest).drop("writer", "batch_id")
+        return log if manifest is None else log.unionByName(self._compacted(manifest["gen"]).drop("date"))
 
     def read(self, window_sec: int | None = None, with_seq: bool = False) -> DataFrame:
         """Current rows: the newest write per key, for one window size or all."""

@@ -125,7 +125,7 @@ def candles_from_pages(spark: SparkSession, tables_dir: str, window_sec: int = 6
     trades = in_backfill_range(trades_from_pages(spark, tables_dir), as_of_ms, last_n_days, products)
     candles = candles_from_trades(trades, window_sec)
     table = table_ops.CandleTable(spark, table_root or work_dir(spark, "candle-table"))
-    table.upsert(candles, batch_id=1, window_sec=window_sec)
+    table.upsert(candles, window_sec=window_sec, writer="page-backfill")
     return table.read(window_sec)
 
 
@@ -153,7 +153,7 @@ def load_candles_csv(spark: SparkSession, tables_dir: str, table_root: str | Non
     """CSV candle exports into the candle table (one row per key), read back from the table."""
     candles = candle_csv.candles_from_csv(read_table(spark, tables_dir, "candle_csv"))
     table = table_ops.CandleTable(spark, table_root or work_dir(spark, "candle-table"))
-    table.upsert(candles, batch_id=1, window_sec=60)
+    table.upsert(candles, window_sec=60, writer="csv-exports")
     return table.read(60)
 
 

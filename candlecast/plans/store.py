@@ -18,16 +18,14 @@ from candlecast.sources.tables import read_table
 def upsert_candles(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Write the landed candle log into the keyed candle table and read it back resolved.
 
-    The log is appended as one batch (its ``write_seq`` orders the writes),
-    the same batch is replayed, and the table is compacted; the result is the
-    newest write per ``(product_id, window_sec, timestamp)`` with NaN read as
+    The log is appended as one batch (its ``write_seq`` orders the writes)
+    and the table is compacted; the result is the newest write per ``(product_id, window_sec, timestamp)`` with NaN read as
     NULL, off-grid times kept as their own keys.
     """
     root = table_root or work_dir(spark, "candle-table")
     table = table_ops.CandleTable(spark, root).create_if_absent()
     log = read_table(spark, tables_dir, "candle_log").select(*CANDLE_COLUMNS, "window_sec", "write_seq")
-    table.upsert(log, batch_id=1, seq_col="write_seq")
-    table.upsert(log, batch_id=1, seq_col="write_seq")
+    table.upsert(log, seq_col="write_seq", writer="candle-log")
     table.compact()
     return table.read(with_seq=True)
 

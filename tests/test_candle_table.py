@@ -41,3 +41,22 @@ def test_compaction_rewrites_only_touched_dates(spark):
                     "compacted/window_sec=60/date=2024-01-02/gen=2"]
     table.compact()
     assert sorted(table.read(60).collect()) == sorted(CandleTable(spark, root).read(60).collect())
+
+
+def test_jobs_that_share_a_table_keep_their_rows(spark):
+    # Made-up candles of four jobs; "A" at minute 1 is written by each, the last one wins.
+    root = tempfile.mkdtemp(prefix="shared-")
+    table = CandleTable(spark, root)
+    logged = _rows(spark, [("A", 0, 1, 1.0, 900), ("B", 0, 1, 2.0, 901)])
+    loads = [_rows(spark, [("A", 0, 1, 10.0 + i, 0), (f"C{i}", 0, 1, 3.0, 0)]).drop("write_seq") for i in range(3)]
+    table.upsert(logged, window_sec=60, seq_col="write_seq", writer="log")
+    table.upsert(loads[0], window_sec=60, writer="csv")
+    table.compact()
+    table.upsert(loads[1], window_sec=60, writer="csv")
+    table.upsert(loads[2], batch_id=0, window_sec=60, writer="pages")
+    table.upsert(loads[1], batch_id=1, window_sec=60, writer="csv")
+    want = {("A", 12.0), ("B", 2.0), ("C0", 3.0), ("C1", 3.0), ("C2", 3.0)}
+    assert {(r.product_id, r.close) for r in table.read(60).collect()} == want
+    table.compact()
+    table.upsert(loads[0], batch_id=0, window_sec=60, writer="csv")
+    assert {(r.product_id, r.close) for r in table.read(60).collect()} == want
