@@ -1,4 +1,4 @@
-"""Model jobs: training matrices, fits, cross-validation, tuning, the training run and forecasts.
+"""Model jobs: training matrices, fits, cross-validation, tuning, and the training run.
 
 The training matrix of every product is one lazy plan (split, fill each
 split, label, 18 features, complete rows) written once to the shared folder;
@@ -20,7 +20,6 @@ from candlecast.operators import registry
 from candlecast.operators import series as ops
 from candlecast.operators.candle_table import current_candles
 from candlecast.operators.features import FEATURE_ORDER, add_features, required_halo
-from candlecast.operators.forecasting import FORECAST_COLUMNS, forecast_columns
 from candlecast.session import work_dir
 from candlecast.sources.tables import read_table
 
@@ -281,7 +280,7 @@ def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 2, k: int = 3,
     return report.join(chosen, "product_id").withColumn("promoted", promoted)
 
 
-# The training run and forecasts ------------------------------------------------------------------
+# The training run ------------------------------------------------------------------
 
 def registry_name(product_id: str) -> str:
     """Model name of a product: ``/`` as ``_`` plus the model suffix."""
@@ -360,88 +359,3 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
     return spark.read.parquet(path)
-
-
-def latest_feature_rows(candles: DataFrame, window_sec: int, prediction_window_sec: int) -> DataFrame:
-    """Each product's newest filled row with its 18 features, computed from the series' first candle.
-
-    Indicators are computed from the start of the history, as in training,
-    so no smoother is reseeded on a short recent window.
-    """
-    h = ops.check_horizon(window_sec, prediction_window_sec)
-    halo = required_halo(None, h)
-    blocked = ops.fill_gaps_blocked(candles, step_ms=window_sec * 1000, block_rows=ops.block_rows_for(candles.sparkSession, halo),
-                                    halo_rows=halo)
-    last_block = F.col("row_index") == F.col("series_rows") - 1
-    feats = add_features(blocked, h)
-    return feats.filter(~F.col("is_halo") & last_block).select("product_id", "timestamp", "close", *FEATURE_ORDER)
-
-
-def forecast(spark: SparkSession, tables_dir: str, status: str = "production", alpha: float = 0.1) -> DataFrame:
-    """One price-change forecast per served product from its selected run; products without one are reported.
-
-    For each served market the newest run with ``status`` is selected (its
-    window, horizon and feature list).  The run's model is fitted here, per
-    product, from the candle table with the run's own window, horizon and
-    features (L1 regression with ``alpha``, every product of one setting in
-    one aggregate), so the job does not depend on model files being
-    reachable from the cluster.  The newest filled candle of each product is
-    scored with features computed from the whole history.  ``status`` is
-    ``ok``, ``no_model`` (served but no run) or ``incomplete_features`` (no
-    complete feature row yet).
-    """
-    log = read_table(spark, tables_dir, "candle_log")
-    return forecast_from(lambda w: current_candles(log, w), read_table(spark, tables_dir, "markets"),
-                         read_table(spark, tables_dir, "model_runs"), status, alpha)
-
-
-def forecast_from(candles_for, markets: DataFrame, runs: DataFrame, status: str = "production",
-                  alpha: float = 0.1) -> DataFrame:
-    """Forecasts from current candles given per window size by ``candles_for(window_sec)``."""
-    spark = markets.sparkSession
-    served = markets.filter(F.col("served")).select("product_id")
-    chosen = served.join(registry.select_models(runs, status), "product_id", "left")
-    plans = chosen.filter(F.col("run_id").isNotNull()).select(
-        "product_id", "ohlc_window_sec", "prediction_window_sec", "features_to_use").collect()
-    pieces = []
-    for (w, pw), group in _by_setting(plans).items():
-        if pw % w != 0:
-            continue
-        products = [r["product_id"] for r in group]
-        candles = candles_for(w).filter(F.col("product_id").isin(products))
-        matrix = materialize(spark, build_matrix(candles, w, pw).filter(F.col("split") == "train"),
-                             "forecast-matrix")
-        feats_by_product = {r["product_id"]: [f for f in r["features_to_use"] if f in FEATURE_ORDER] or FEATURE_ORDER
-                            for r in group}
-        latest = latest_feature_rows(candles, w, pw)
-        for feats, members in _by_features(feats_by_product).items():
-            stats = linear.gram_statistics(matrix.filter(F.col("product_id").isin(members)), ["product_id"],
-                                           list(feats), "target")
-            fitted = linear.fit_lasso_groups(stats, ["product_id"], [alpha]).drop("n", "alpha")
-            scored = latest.filter(F.col("product_id").isin(members)).join(fitted, "product_id") \
-                .withColumn("price_change_prediction", linear.linear_prediction(list(feats)))
-            pieces.append(forecast_columns(scored, pw))
-    columns = ", ".join(["product_id STRING", "price_change_prediction DOUBLE", "price_prediction DOUBLE",
-                         "current_price DOUBLE", "current_ts_ms BIGINT", "current_ts STRING", "predicted_ts STRING"])
-    forecasts = spark.createDataFrame([], columns)
-    for p in pieces:
-        forecasts = forecasts.unionByName(p)
-    status_col = (F.when(F.col("__has_run").isNull(), "no_model")
-                  .when(F.col("current_ts_ms").isNull(), "incomplete_features").otherwise("ok"))
-    out = (chosen.select("product_id", F.when(F.col("run_id").isNotNull(), F.lit(True)).alias("__has_run"))
-           .join(forecasts, "product_id", "left"))
-    return out.select("product_id", status_col.alias("status"), *FORECAST_COLUMNS[1:])
-
-
-def _by_setting(plans: list) -> dict:
-    out: dict = {}
-    for r in plans:
-        out.setdefault((int(r["ohlc_window_sec"]), int(r["prediction_window_sec"])), []).append(r)
-    return out
-
-
-def _by_features(feats_by_product: dict[str, list[str]]) -> dict[tuple, list[str]]:
-    out: dict = {}
-    for p, feats in feats_by_product.items():
-        out.setdefault(tuple(dict.fromkeys(feats)), []).append(p)
-    return out
