@@ -4,11 +4,9 @@ Fitting one Lasso per product (and per fold when tuning) needs only each
 group's sufficient statistics: the row count, the feature and label sums,
 and the sums of all feature products.  They are computed for every group in
 one hash aggregate with map-side partial sums, so a hot product is
-pre-aggregated in every task and no group's rows are ever gathered.  What
-reaches the driver is ``groups x (features^2 / 2)`` numbers, independent of
-the row count; the small standardised problems are then solved there by
-coordinate descent (the same split as MLlib's normal-equation solver, which
-aggregates the Gram matrix on executors and solves locally).
+pre-aggregated in every task and no group's rows are ever gathered.  The
+small standardised problems are then solved by coordinate descent in one task
+per group; only the weights reach the driver.
 
 The model matches ``StandardScaler`` (population deviation) followed by an
 L1 regression with intercept that minimises
@@ -21,7 +19,8 @@ group, so predictions never leave the JVM.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,8 +51,8 @@ def gram_statistics(df: DataFrame, group: list[str], features: list[str], label:
 
 
 def solve_lasso(n: int, sx, sy: float, sxy, sxx, alpha: float, tol: float = 1e-10,
-                max_iter: int = 10_000) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """Coordinate descent on one group's statistics.
+                max_iter: int = 10_000, start: np.ndarray | None = None) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Coordinate descent on one group's statistics, from the weights ``start`` (zero when None).
 
     Returns ``(intercept, weights, means, stds)`` where the weights apply to
     standardised features ``(x - mean) / std``.
@@ -74,7 +73,7 @@ def solve_lasso(n: int, sx, sy: float, sxy, sxx, alpha: float, tol: float = 1e-1
     safe = np.where(live, std, 1.0)
     gram = cov / np.outer(safe, safe)
     corr = (sxy / n - mean * ymean) / safe
-    w = np.zeros(k)
+    w = np.zeros(k) if start is None else start.copy()
     for _ in range(max_iter):
         biggest = 0.0
         for j in np.flatnonzero(live):
@@ -91,21 +90,9 @@ def fit_lasso_groups(stats: DataFrame, group: list[str], alphas: list[float]) ->
     """Solve every group's Lasso for every ``alpha``; one row per group and alpha.
 
     Columns: the group keys, ``alpha``, ``intercept`` and, per feature
-    position, ``weight``, ``mean`` and ``std`` arrays, plus ``n``.  Only the
-    per-group statistics are collected (bounded by the number of groups).
+    position, ``weight``, ``mean`` and ``std`` arrays, plus ``n``.
     """
-    spark: SparkSession = stats.sparkSession
-    out = []
-    for row in stats.collect():
-        for a in alphas:
-            b, w, mu, sd = solve_lasso(row["n"], row["sx"], row["sy"], row["sxy"], row["sxx"], a)
-            out.append((*[row[g] for g in group], float(a), b, [float(v) for v in w],
-                        [float(v) for v in mu], [float(v) for v in sd], int(row["n"])))
-    types = {f.name: f.dataType.simpleString() for f in stats.schema.fields}
-    schema = ", ".join([f"`{g}` {types[g]}" for g in group] +
-                       ["alpha DOUBLE", "intercept DOUBLE", "weight ARRAY<DOUBLE>", "mean ARRAY<DOUBLE>",
-                        "std ARRAY<DOUBLE>", "n BIGINT"])
-    return spark.createDataFrame(out, schema)
+    return fit_lasso_expanding(stats.withColumn("__fold", F.lit(0)), group, "__fold", 1, alphas).drop("fold")
 
 
 def fit_lasso_expanding(stats: DataFrame, group: list[str], first_fold: str, folds: int,
@@ -115,31 +102,29 @@ def fit_lasso_expanding(stats: DataFrame, group: list[str], first_fold: str, fol
     A row whose first training fold is ``j`` trains every fold ``i >= j``, so
     fold ``i``'s statistics are the sum over ``j <= i``: the rows are never
     copied per fold.  One output row per group, fold and alpha (``fold``
-    replaces ``first_fold``).
+    replaces ``first_fold``).  Strong penalties are solved first and their
+    weights start the weaker ones.
     """
-    spark: SparkSession = stats.sparkSession
-    by_group: dict[tuple, dict[int, object]] = {}
-    for row in stats.collect():
-        by_group.setdefault(tuple(row[g] for g in group), {})[int(row[first_fold])] = row
-    out = []
-    for key, parts in by_group.items():
-        acc = None
-        for i in range(folds):
-            r = parts.get(i)
-            if r is not None:
-                part = [r["n"], np.asarray(r["sx"]), r["sy"], np.asarray(r["sxy"]), np.asarray(r["sxx"])]
-                acc = part if acc is None else [a + b for a, b in zip(acc, part)]
-            if acc is None or acc[0] == 0:
+    def solve(parts: pd.DataFrame) -> pd.DataFrame:
+        key, out = [parts[g].iloc[0] for g in group], []
+        for fold in range(folds):
+            seen = parts[parts[first_fold] <= fold]
+            if seen["n"].sum() == 0:
                 continue
-            for a in alphas:
-                b, w, mu, sd = solve_lasso(int(acc[0]), acc[1], float(acc[2]), acc[3], acc[4], a)
-                out.append((*key, i, float(a), b, [float(v) for v in w], [float(v) for v in mu],
-                            [float(v) for v in sd], int(acc[0])))
+            sums = [seen[c].sum() for c in ("n", "sx", "sy", "sxy", "sxx")]
+            w = None
+            for a in sorted(alphas, reverse=True):
+                b, w, mu, sd = solve_lasso(int(sums[0]), *sums[1:], a, start=w)
+                out.append((*key, fold, float(a), b, w.tolist(), mu.tolist(), sd.tolist(), int(sums[0])))
+        return pd.DataFrame(out, columns=[*group, "fold", "alpha", "intercept", "weight", "mean", "std", "n"])
+
     types = {f.name: f.dataType.simpleString() for f in stats.schema.fields}
     schema = ", ".join([f"`{g}` {types[g]}" for g in group] +
                        ["fold INT", "alpha DOUBLE", "intercept DOUBLE", "weight ARRAY<DOUBLE>", "mean ARRAY<DOUBLE>",
                         "std ARRAY<DOUBLE>", "n BIGINT"])
-    return spark.createDataFrame(out, schema)
+    # The weights are bounded by groups x folds x alphas and are used in several places, so they are solved once.
+    solved = stats.groupBy(*group).applyInPandas(solve, schema).collect()
+    return stats.sparkSession.createDataFrame(solved, schema)
 
 
 def linear_prediction(features: list[str]) -> Column:
