@@ -24,9 +24,9 @@ from candlecast.llm.text_hashing import PUNCTUATION, text_slices, word_hashes
 
 RANK = 48
 WORDS_AT_ONCE = 50_000
+COMPARED_AT_ONCE = 1 << 21  # passages times items
 SCALES = (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)  # words of a passage; an item is sought in the first that holds it
-KNOWN_SHARE = 0.3
-LATENT_COSINE = 0.35
+LATENT_SHARE = 0.35  # of an item's own length in the latent space, held by a passage
 SHARE, SHARE_WITH_ANSWER = 0.75, 0.6
 
 
@@ -57,6 +57,12 @@ def read_items(benchmark: DataFrame) -> Items:
     return Items(kept, terms, [np.searchsorted(terms, w) + 1 for w in hashed], answers)
 
 
+def rarity_in_items(items: Items) -> np.ndarray:
+    """Rarity of each term among the benchmark items: the least it counts, however many copies a corpus holds."""
+    counts = np.bincount(np.concatenate([np.unique(w) for w in items.words]), minlength=len(items.terms) + 1)
+    return np.log((2 + len(items.ids)) / (1 + counts))
+
+
 def term_sequences(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     """Documents as ``doc_id`` and ``terms``, 32-bit term numbers in word order; 0 is a word outside the benchmark."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,44 +160,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             total[np.unique(np.frombuffer(raw, "<i4"))] += 1
 
     counts = summed(sequences, present, (size, 1))[:, 0]
-    rarity = np.log((1 + sequences.count()) / (1 + counts)) + 1e-6
+    rarity = np.maximum(np.log((1 + sequences.count()) / (1 + counts)), rarity_in_items(items))
     rarity[0] = 0
     latent = latent_terms(sequences, rarity)
     weights = rarity ** 2  # as in the dot product of two TF-IDF vectors, so that common words hardly count
     scale = [next((s for s in SCALES if len(w) <= s), SCALES[-1]) for w in items.words]
     mass = np.array([weights[w[:s]].sum() for w, s in zip(items.words, scale)])
     goal = np.stack([latent[w[:s]].sum(axis=0) for w, s in zip(items.words, scale)])
-    goal /= np.linalg.norm(goal, axis=1, keepdims=True) + 1e-30
+    goal /= (goal ** 2).sum(axis=1, keepdims=True) + 1e-30
     held_mass = SHARE_WITH_ANSWER / 2
-    usual = float(np.median(weights[1:]))
-    weight_of = weights.tolist()
-    vocabulary = [set(w.tolist()) for w in items.words]
-    distinct_mass = [sum(map(weight_of.__getitem__, v)) for v in vocabulary]
+    vocabulary = [np.unique(w) for w in items.words]
     groups = {s: np.flatnonzero(np.array(scale) == s) for s in set(scale)}
 
+    def well_covered(terms: np.ndarray, begins: np.ndarray, width: int, item: int) -> Iterator[int]:
+        """Those of the passages with half of the item's distinct words, by weight, in or next to them."""
+        own = vocabulary[item]
+        worth = np.zeros(size)
+        worth[own] = weights[own]
+        least = 0.5 * worth.sum()
+        held = np.concatenate([[0], np.cumsum(worth[terms])])
+        lows, highs = np.maximum(begins - width, 0), np.minimum(begins + 2 * width, len(terms))
+        # Repeated words count each time here, so this only leaves out passages that hold too little.
+        for at in np.flatnonzero(held[highs] - held[lows] >= least * (1 - 1e-9)):
+            if worth[np.unique(terms[lows[at]:highs[at]])].sum() >= least:
+                yield int(begins[at])
+
     def passages(terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Places in a run of documents that may hold an item: begin, end, item."""
         known = np.concatenate([[0], np.cumsum(weights[terms])])
-        foreign = np.concatenate([[0], np.cumsum(terms == 0)]) * usual
+        latents = np.zeros((len(terms) + 1, latent.shape[1]))
+        np.cumsum(latent[terms], axis=0, out=latents[1:])
         for width, own in groups.items():
             # Passages start every quarter of their width, so some passage holds most of an item.
-            # Where words outside the benchmark outweigh the others, the passage is about something else.
+            # What counts is how much of the item a passage holds, whatever else stands in it.
             begins = np.arange(0, max(1, len(terms) - width // 2), width // 4)
             ends = np.minimum(begins + width, len(terms))
-            inside, outside = known[ends] - known[begins], foreign[ends] - foreign[begins]
-            kept = np.flatnonzero((inside >= held_mass * mass[own].min()) & (inside >= KNOWN_SHARE * (inside + outside)))
-            for part in np.split(kept, range(1024, len(kept), 1024)):
-                words = np.minimum(begins[part, None] + np.arange(width), len(terms) - 1)
-                latents = latent[terms[words]].sum(axis=1)
-                near = latents @ goal[own].T >= LATENT_COSINE * np.linalg.norm(latents, axis=1, keepdims=True)
+            inside = known[ends] - known[begins]
+            kept = np.flatnonzero(inside >= held_mass * mass[own].min())
+            at_once = max(1, COMPARED_AT_ONCE // len(own))
+            for part in np.split(kept, range(at_once, len(kept), at_once)):
+                near = (latents[ends[part]] - latents[begins[part]]) @ goal[own].T >= LATENT_SHARE
                 near &= inside[part, None] >= held_mass * mass[own]
-                last, around = -1, set()
-                for at, k in zip(*np.nonzero(near)):
-                    begin, item = int(begins[part[at]]), int(own[k])
-                    if at != last:
-                        last, around = at, set(terms[max(0, begin - width):begin + 2 * width].tolist())
-                    if sum(map(weight_of.__getitem__, vocabulary[item] & around)) >= 0.5 * distinct_mass[item]:
-                        yield begin, begin + width, item
+                for k in np.flatnonzero(near.any(axis=0)):
+                    for begin in well_covered(terms, begins[part[near[:, k]]], width, own[k]):
+                        yield begin, begin + width, int(own[k])
 
     def leaks(terms: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         found: dict[tuple[int, int], tuple] = {}
