@@ -14,7 +14,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -35,6 +36,7 @@ ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "disclaimer footer header menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
                   "promotion related respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
                   "widget".split())
+LAYOUT_WORDS = set("has no with without".split())  # class="with-sidebar" says what stands next to the element
 MAIN_NAMES = ("article", "main")
 MAIN_WORDS = set("article content entry main post story".split())
 CLOSED_BY = {"p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
@@ -47,23 +49,44 @@ def words_of(attributes: str) -> list[str]:
     return [w for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower()) if w]
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role names a menu, notice or the like."""
+    names = " ".join("".join(filter(None, m.groups())).lower() for m in MARKS.finditer(attributes)).split()
+    parts = [[w for w in re.split(r"[^a-z0-9]+", name) if w] for name in names]
+    return any(ASIDE_WORDS & set(words) and words[0] not in LAYOUT_WORDS for words in parts)
+
+
+@dataclass(eq=False)
+class Element:
+    tag: str
+    name: str
+    aside: bool  # by its tag
+    named: bool  # by its class, id or role; undone where it holds the article
+
+
 def parsed(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
     """Blocks of the page in order: the open elements as (name, is aside), and the decoded text.
 
     A name is the tag, with its first class or id for generic containers.  White space is folded and
     empty blocks are left out.  Unclosed paragraphs and list items end where the next one starts.
+    Whatever its class says, an element is no aside if it holds the page's first article or headline, or,
+    on a page with neither and no other text, the longest block.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[Element] = []
+    blocks: list[tuple[tuple[Element, ...], str]] = []
+    seen: set[str] = set()
     held: list[str] = []
     at = 0
 
-    def block() -> list[str]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
-        return [text] if text else []
+        if text:
+            blocks.append((tuple(stack), text))
 
-    def path() -> tuple[tuple[str, bool], ...]:
-        return tuple((name, aside) for _, name, aside in stack)
+    def holds_article(elements: Iterable[Element]) -> None:
+        for element in elements:
+            element.named = False
 
     for token in TOKEN.finditer(page):
         held.append(page[at:token.start()])
@@ -74,21 +97,29 @@ def parsed(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
         if tag in VOID:
             held.append(" ")
             continue
-        yield from ((path(), text) for text in block())
+        end_block()
         if token[2]:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if opened is not None:
                 del stack[opened:]
             continue
-        if stack and tag in CLOSED_BY.get(stack[-1][0], ()):
+        if stack and tag in CLOSED_BY.get(stack[-1].tag, ()):
             stack.pop()
         marks = words_of(token[4])
-        in_main = any(t in MAIN_NAMES for t, _, _ in stack)
-        aside = tag in ASIDE_TAGS or tag == "header" and not in_main or bool(ASIDE_WORDS & set(marks)) and tag not in (
-            "html", "body", *MAIN_NAMES)
-        stack.append((tag, f"{tag}.{marks[0]}" if marks and tag in ("div", "section", "td") else tag, aside))
+        in_main = any(e.tag in MAIN_NAMES for e in stack)
+        aside = tag in ASIDE_TAGS or tag == "header" and not in_main
+        named = tag not in ("html", "body", *MAIN_NAMES) and named_aside(token[4])
+        stack.append(Element(tag, f"{tag}.{marks[0]}" if marks and tag in ("div", "section", "td") else tag, aside, named))
+        if tag in (*MAIN_NAMES, "h1") and tag not in seen and not any(e.aside for e in stack):
+            seen.add(tag)
+            holds_article(stack)
     held.append(page[at:])
-    yield from ((path(), text) for text in block())
+    end_block()
+    open_blocks = [(path, text) for path, text in blocks if not any(e.aside for e in path)]
+    if open_blocks and not seen and all(any(e.named for e in path) for path, _ in open_blocks):
+        holds_article(max(open_blocks, key=lambda b: len(b[1]))[0])
+    for path, text in blocks:
+        yield tuple((e.name, e.aside or e.named) for e in path), text
 
 
 def folded(stream: list[str]) -> list[str]:
