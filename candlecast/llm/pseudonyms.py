@@ -9,13 +9,18 @@ values stay different, and the result is again a valid value of the same format.
 kind          recognised by                       kept
 ============  ==================================  =================================
 card number   13 to 19 digits, check digit        first digit; check digit is made anew
-phone number  North American number plan          country code, punctuation
+phone number  North American layout               country code, punctuation
+abroad        + and another country code          country code, punctuation
+IBAN          country, length and check digits    country, letters; check digits are made anew
 IPv4 address  four numbers up to 255              dots
 US social     three groups, valid first group     dashes
 date          a real day, 2024-05-31 or 31/05/2024  century, order and separators
 e-mail        address syntax                      domain, length and character classes
 ============  ==================================  =================================
 
+Numbers in the North American layout that its plan does not assign, with a 0 or 1 first in the area
+code or exchange, are permuted among themselves.
+
 An e-mail name is not a number of bounded size; its characters are replaced from a
 keyed digest of the address, so different short names can meet.
 """
@@ -34,7 +39,9 @@ PATTERNS = {
     "date": r"(?:[12]\d{3}-[01]\d-[0-3]\d|[0-3]\d/[01]\d/[12]\d{3})(?![\w/-])",
     "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)[2-9]\d{2}[ .-]?\d{4}(?!\w)",
+    "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]|[2-9]\d{2}(?=[2-9]))\d{3}[ .-]?\d{4}|\+1\d{10})(?!\w)",
+    "abroad": r"\+[2-9]\d(?:[ ./()-]{0,2}\d){6,13}(?!\w)",
+    "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,7}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?!\w)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
 }
 ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -84,10 +91,40 @@ def card() -> str:
 
 
 def phone() -> str:
-    new = permuted("substr(right(d, 10), 1, 3) - 200", "(substr(right(d, 10), 4, 3) - 200) * 10000 + right(d, 4)",
-                   "800", "8000000", "phone")
-    return refilled(bound("p", new, "concat(left(d, length(d) - 10), p.l + 200, "
-                                    "cast(p.r div 10000 as int) + 200, lpad(p.r % 10000, 4, '0'))"))
+    """Of the 1,000,000 pairs of area code and exchange, 800 * 800 are in the number plan and 360,000 are not."""
+    planned = permuted("a - 200", "(e - 200) * 10000 + right(d, 4)", "800", "8000000", "phone")
+    inside = bound("p", planned, "concat(p.l + 200, cast(p.r div 10000 as int) + 200, lpad(p.r % 10000, 4, '0'))")
+    others = permuted("if(a < 200, a * 1000 + e, 200000 + (a - 200) * 200 + e)", "right(d, 4)", "360000", "10000", "unplanned")
+    outside = bound("p", others, "concat(lpad(if(p.l < 200000, p.l div 1000, p.l div 200 - 800), 3, '0'), "
+                                 "lpad(if(p.l < 200000, p.l % 1000, p.l % 200), 3, '0'), lpad(p.r, 4, '0'))")
+    new = f"concat(left(d, length(d) - 10), if(a >= 200 and e >= 200, {inside}, {outside}))"
+    return refilled(bound("a", "cast(substr(right(d, 10), 1, 3) as int)",
+                          bound("e", "cast(substr(right(d, 10), 4, 3) as int)", new)))
+
+
+def all_digits(digits: str, kind: str) -> str:
+    """SQL for another string of as many digits, at least two."""
+    half = f"cast(length({digits}) / 2 as int)"
+    rest = f"(length({digits}) - {half})"
+    new = permuted(f"left({digits}, {half})", f"right({digits}, {rest})", f"cast(pow(10, {half}) as bigint)",
+                   f"cast(pow(10, {rest}) as bigint)", kind)
+    return bound("p", new, f"concat(lpad(p.l, {half}, '0'), lpad(p.r, {rest}, '0'))")
+
+
+def abroad() -> str:
+    """Country codes have one digit (7), two, or three."""
+    code = "length(regexp_extract(d, '^(7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})', 1))"
+    return refilled(bound("c", code, bound("b", "substr(d, c + 1)", f"concat(left(d, c), {all_digits('b', 'abroad')})")))
+
+
+def iban() -> str:
+    def remainder(text: str) -> str:
+        return bound("y", f"replace({text}, ' ', '')",
+                     "aggregate(split(concat(substr(y, 5), left(y, 4)), ''), 0, (t, x) -> if(x = '', t, "
+                     "(t * if(x between '0' and '9', 10, 100) + cast(conv(x, 36, 10) as int)) % 97))")
+    unchecked = refilled("concat('00', b)")
+    new = refilled(f"concat(lpad(98 - {remainder(unchecked)}, 2, '0'), b)")
+    return f"if({remainder('m')} = 1, {bound('b', bound('w', 'substr(d, 3)', all_digits('w', 'iban')), new)}, m)"
 
 
 def ip() -> str:
@@ -127,7 +164,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     What surrounds the values is left as it is.  Null texts stay null with no replacement.  An existing
     column ``n_replaced`` is overwritten.  Whoever knows ``secret`` can undo the permutations.
     """
-    makers = {"email": email, "date": date, "social": social, "ip": ip, "phone": phone, "card": card}
+    makers = {"email": email, "date": date, "social": social, "ip": ip, "phone": phone, "abroad": abroad, "iban": iban, "card": card}
     cases = " ".join(f"when m rlike {quoted('^(?:' + PATTERNS[k] + ')$')} then {make()}" for k, make in makers.items())
     key = hashlib.sha256(secret.encode()).hexdigest()
     new = bound("d", "regexp_replace(m, '[^0-9]', '')", f"case {cases} else m end").replace("secret", f"'{key}'")
