@@ -1,6 +1,7 @@
 """Secrets in text: wide candidate search, then a random forest that removes false positives.
 
-Every run of key characters that mixes letters and digits is a candidate.  The
+Every run of key characters that mixes letters and digits is a candidate, and so
+is every value after a secret word, "=" or ":", whatever its characters.  The
 forest judges its length, how its characters follow each other, how much of it is
 made of dictionary words, whether it looks like a path, and the words before it.
 It is trained on labelled findings; ``example_findings`` makes them from the
@@ -28,6 +29,13 @@ from candlecast.llm.storage import landed
 LEAST_CHARS = 12
 BEFORE_CHARS = 48
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.~-]*[0-9][A-Za-z0-9_+/=.~-]*")
+# What is assigned to a name: up to the closing quote, or else to the next white space.
+ASSIGNED = re.compile(r"""(?:[=:]|(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|bearer|credentials?)(?=[\s"'])(?:["']?\s*[=:]|\s+is\b)?)"""
+                      r"""[ \t]*(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s"'=:][^\s"']*))""")
+PART = re.compile(r"[=:]([^=:;,&\s]+)")
+LOGIN_VALUE = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+LOGIN = re.compile(r"://[^\s/:@]*:$")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.DOTALL)
 SECRET_WORDS = re.compile(r"passw|pwd|secret|token|api_?-?key|auth|bearer|credential|private", re.I)
 HARMLESS_WORDS = re.compile(r"sha\d*|md5|hash|commit|checksum|digest|uuid|guid|version|revision|example|order|isbn|build", re.I)
@@ -59,13 +67,41 @@ def measures(value: str, before: str) -> list[float]:
             len(set(value)) / size, min(1.0, covered / size), float(value.count("/") + value.count(".")),
             float(value.count("-") + value.count("_")), float(all(c in "0123456789abcdef" for c in low)),
             float(bool(KNOWN_START.match(value))), float(bool(SECRET_WORDS.search(near))),
-            float(bool(HARMLESS_WORDS.search(near))), float(before[-1:] in ("=", ":", '"', "'"))]
+            float(bool(HARMLESS_WORDS.search(near))), float(before[-1:] in ("=", ":", '"', "'")),
+            float(bool(LOGIN.search(before)))]
+
+
+def assigned(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Start and end of the values after a secret word, "=" or ":", and of the passwords of URLs.
+
+    A value that holds further "=" or ":" is taken as a whole and in its parts.
+    """
+    logins = [m.span(1) for m in LOGIN_VALUE.finditer(text)] if "://" in text else []
+    values = []
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(match.lastgroup)
+        if match.lastgroup == "bare":
+            parts = [m.span(1) for m in PART.finditer(text, start, end)]
+            values += [(a, b) for a, b in parts if not text.startswith("//", a)]
+            end = start + len(text[start:end].rstrip(".,;)]}>"))
+        if end > start and not text.startswith("//", start):
+            values.append((start, end))
+    return values, logins
 
 
 def candidates(text: str) -> list[tuple[int, int, str, list[float]]]:
     """Start, end, value and measures of everything in ``text`` that could be a secret."""
     found = [(m.start(), m.end(), m[0], []) for m in PRIVATE_KEY.finditer(text)] if "PRIVATE KEY" in text else []
     closed = [(a, b) for a, b, _, _ in found]
+    values, logins = assigned(text) if "=" in text or ":" in text or SECRET_WORDS.search(text) else ([], [])
+    emails = [m.span() for m in EMAIL.finditer(text)] if "@" in text else []
+    emails = [(a, b) for a, b in emails if not any(a < d and c < b for c, d in logins)]
+    taken = closed + emails
+    begun = {a for a, _ in logins}
+    spans = {(a, b) for a, b in values if a not in begun} | set(logins)
+    spans = {(a, b) for a, b in spans if not any(c <= a < d for c, d in taken)}
+    for a, b in sorted(spans):
+        found.append((a, b, text[a:b], measures(text[a:b], text[max(0, a - BEFORE_CHARS):a])))
     digits = re.finditer("[0-9]", text)
     end = 0
     for digit in digits:
@@ -79,8 +115,8 @@ def candidates(text: str) -> list[tuple[int, int, str, list[float]]]:
         end = match.end()
         first = start + max(match[0].rfind("=", 0, -2), -1) + 1 if "=" in match[0].rstrip("=") else start
         value = text[first:end].rstrip(".")
-        if (len(value) >= LEAST_CHARS and any(c.isalpha() for c in value) and text[end:end + 1] != "@"
-                and not any(a <= first < b for a, b in closed)):
+        if (len(value) >= LEAST_CHARS and any(c.isalpha() for c in value)
+                and (first, first + len(value)) not in spans and not any(a <= first < b for a, b in taken)):
             found.append((first, first + len(value), value, measures(value, text[max(0, first - BEFORE_CHARS):first])))
     return found
 
@@ -123,6 +159,13 @@ def example_findings(count: int = 4000, seed: int = 7) -> list[tuple[str, str, i
               lambda: (some("0123456789", 10, 16) + draw.choice(["km", "eur", "kg", "th"]), draw.choice(prose)),
               lambda: (base64.b32encode(words("").encode()).decode().lower()[:14], "order "),
               lambda: (some("aeinorst", 9, 14) + some("0123456789", 1, 4), draw.choice(prose))]
+    signs = letters + "!&$%#@*?^+-_"
+    secrets += [lambda: (some(signs, 6, 20), draw.choice(prose) + draw.choice(names) + draw.choice(joints[:5])),
+                lambda: (some(signs, 6, 24), draw.choice(prose) + draw.choice(["postgres", "mysql", "amqp", "https"]) + "://" + draw.choice(WORDS) + ":")]
+    syllables = ["en", "the", "ra", "sol", "ti", "ver", "ion", "de", "ing", "mo", "que", "lich", "ar", "st"]
+    others += [lambda: ("".join(draw.choices(syllables, k=draw.randint(1, 5))), draw.choice(prose) + draw.choice(WORDS) + draw.choice([": ", ":", "="])),
+               lambda: (draw.choice(WORDS), draw.choice(prose) + draw.choice(names) + draw.choice([*joints, " "])),
+               lambda: (some("0123456789", 1, 8), draw.choice(prose) + draw.choice(WORDS) + draw.choice([": ", ":", "="]))]
     rows = [(*draw.choice(secrets)(), 1) for _ in range(count // 2)]
     return rows + [(*draw.choice(others)(), 0) for _ in range(count - len(rows))]
 
@@ -150,7 +193,7 @@ def scan_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5)
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark`` in the texts of its doc_id."""
-    own = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set("secret"), asc=False).alias("own_secrets"))
+    own = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), asc=False).secret.alias("own_secrets"))
     clean = F.aggregate("own_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
     return docs.join(own, "doc_id", "left").withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
 
