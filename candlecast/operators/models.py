@@ -1,30 +1,13 @@
-"""Per-product price-change models: training matrices, folds, boosted trees and scoring.
-
-Models are per product.  Boosted trees are MLlib ``GBTRegressor`` fits, one
-distributed fit per product (and per fold and trial when tuning) over a
-matrix that was written once to the shared folder; the fits are launched
-from a small driver thread pool so that the cluster runs several at a time.
-Only per-fit metrics (a few numbers each) come back to the driver.
-Linear models use :mod:`candlecast.operators.linear` and fit every product in
-one aggregate.
-"""
+"""Positions and expanding folds of time series, model errors, and penalties to try."""
 
 from __future__ import annotations
 
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Gradient-boosted tree settings of the original trainer: 100 trees of depth 6, step 0.3.
-GBT_DEFAULTS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0, "colsample": 1.0}
-# MLlib's deepest tree.
-MAX_TREE_DEPTH = 30
-
 
 def positions(df: DataFrame, keys: list[str], block: str = "block") -> DataFrame:
     """Add ``pos`` (0-based position in time order within ``keys``) and ``n`` (rows in ``keys``).
@@ -75,55 +58,6 @@ def fold_marks(df: DataFrame, k: int, gap: int = 0) -> DataFrame:
     return df.withColumn("first_train_fold", first_train).withColumn("test_fold", test_fold)
 
 
-def gbt_params(n_estimators: int = 100, max_depth: int = 6, learning_rate: float = 0.3, subsample: float = 1.0,
-               colsample: float = 1.0, reg_alpha: float | None = None, reg_lambda: float | None = None) -> dict:
-    """Boosted-tree settings checked against what MLlib's trees can do.
-
-    L1 and L2 leaf penalties have no MLlib counterpart and are rejected rather
-    than ignored; depths beyond MLlib's limit are rejected too.
-    """
-    if reg_alpha or reg_lambda:
-        raise ValueError("leaf penalties (reg_alpha, reg_lambda) are not supported by MLlib boosted trees")
-    if max_depth > MAX_TREE_DEPTH:
-        raise ValueError(f"max_depth {max_depth} exceeds MLlib's limit of {MAX_TREE_DEPTH}")
-    return {"n_estimators": int(n_estimators), "max_depth": int(max_depth), "learning_rate": float(learning_rate),
-            "subsample": float(subsample), "colsample": float(colsample)}
-
-
-def gbt_estimator(params: dict, features_col: str = "features", label: str = "target",
-                  seed: int = 42) -> GBTRegressor:
-    """MLlib boosted regression trees with squared error for one settings dict."""
-    colsample = params.get("colsample", 1.0)
-    strategy = "all" if colsample >= 1.0 else str(colsample)
-    return GBTRegressor(featuresCol=features_col, labelCol=label, predictionCol="prediction",
-                        maxIter=params["n_estimators"], maxDepth=params["max_depth"],
-                        stepSize=params["learning_rate"], subsamplingRate=params.get("subsample", 1.0),
-                        featureSubsetStrategy=strategy, lossType="squared", seed=seed)
-
-
-def with_vector(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="skip").transform(df)
-
-
-# Rows per partition of one product's fit: few, large partitions keep per-task overhead of the
-# many small passes a boosted-tree fit makes below its compute time.
-ROWS_PER_FIT_PARTITION = 250_000
-
-
-def compact(rows: DataFrame, n_rows: int) -> DataFrame:
-    """``rows`` in ``ceil(n_rows / ROWS_PER_FIT_PARTITION)`` partitions, cached for the passes of one fit."""
-    parts = max(1, -(-int(n_rows) // ROWS_PER_FIT_PARTITION))
-    return rows.repartition(parts).persist()
-
-
-def run_parallel(tasks: list, fn, parallelism: int = 8) -> list:
-    """Run ``fn`` over ``tasks`` from a driver thread pool; each call launches its own Spark jobs."""
-    if not tasks:
-        return []
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        return list(pool.map(fn, tasks))
-
-
 def absolute_errors(scored: DataFrame, group: list[str], label: str = "target",
                     prediction: str = "prediction") -> DataFrame:
     """``mae`` and ``n`` per group, with the zero-change baseline's ``baseline_mae`` on the same rows."""
@@ -133,18 +67,6 @@ def absolute_errors(scored: DataFrame, group: list[str], label: str = "target",
         F.count(F.lit(1)).alias("n"))
 
 
-def sample_gbt_trials(trials: int, seed: int = 42) -> list[dict]:
-    """Seeded random settings: trees 50-500, depth 3-30, log rate 1e-4-0.1, row and column sample 0.5-1."""
-    rng = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        out.append(gbt_params(
-            n_estimators=rng.randint(50, 500), max_depth=rng.randint(3, MAX_TREE_DEPTH),
-            learning_rate=math.exp(rng.uniform(math.log(1e-4), math.log(0.1))),
-            subsample=rng.uniform(0.5, 1.0), colsample=rng.uniform(0.5, 1.0)))
-    return out
-
-
 def sample_alphas(trials: int, seed: int = 42, low: float = 1e-4, high: float = 10.0) -> list[float]:
     """Seeded log-uniform L1 strengths in ``[low, high]``."""
     rng = random.Random(seed)

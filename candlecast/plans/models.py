@@ -1,23 +1,24 @@
 """Model jobs: training matrices, fits, cross-validation, tuning, and the training run.
 
-The training matrix of every product is one lazy plan (split, fill each
-split, label, 18 features, complete rows) written once to the shared folder;
-every fit, fold and score then reads that table, so lineage is cut and a lost
-executor recomputes only its own partitions of one job.
+The training matrix of every product is one lazy plan: split, fill each
+split, label, 18 features, complete rows.  Boosted trees and searches fit and
+score each product in one pass over it (:mod:`candlecast.operators.product_fits`);
+the L1 regression with a given penalty comes from one aggregate.  Reports are
+written before they are returned, so reading one twice does not fit twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlecast.operators import linear
 from candlecast.operators import models as mops
-from candlecast.operators import registry
+from candlecast.operators import product_fits, registry
 from candlecast.operators import series as ops
+from candlecast.operators.boosting import TreeSettings, random_settings
 from candlecast.operators.candle_table import current_candles
 from candlecast.operators.features import FEATURE_ORDER, add_features, required_halo
 from candlecast.session import work_dir
@@ -55,21 +56,15 @@ def materialize(spark: SparkSession, df: DataFrame, label: str, out_dir: str | N
 
 
 def training_matrix(spark: SparkSession, tables_dir: str, window_sec: int = 60, prediction_window_sec: int = 300,
-                    last_n_days_to_test: int = 7) -> DataFrame:
+                    last_n_days_to_test: int = 7, with_blocks: bool = False) -> DataFrame:
     """Training set per product: split, filled, labelled, 18 features, complete rows only."""
     candles = current_candles(read_table(spark, tables_dir, "candle_log"), window_sec)
-    return build_matrix(candles, window_sec, prediction_window_sec, last_n_days_to_test).drop("block")
+    matrix = build_matrix(candles, window_sec, prediction_window_sec, last_n_days_to_test)
+    return matrix if with_blocks else matrix.drop("block")
 
 
-def _matrix(spark, tables_dir, window_sec=60, prediction_window_sec=300, last_n_days_to_test=7) -> DataFrame:
-    candles = current_candles(read_table(spark, tables_dir, "candle_log"), window_sec)
-    m = build_matrix(candles, window_sec, prediction_window_sec, last_n_days_to_test)
-    return materialize(spark, m, "training-matrix")
-
-
-def _products(matrix: DataFrame) -> list[str]:
-    """Products present in a matrix (one small aggregate; bounded by the number of products)."""
-    return sorted(r[0] for r in matrix.select("product_id").distinct().collect())
+def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(spark, training_matrix(spark, tables_dir, with_blocks=True), "training-matrix")
 
 
 # Linear models ---------------------------------------------------------------------------------
@@ -110,11 +105,6 @@ def _per_product_report(errors: DataFrame, extra: DataFrame) -> DataFrame:
     return e.join(extra, "product_id").withColumn("promoted", promoted)
 
 
-def _fold_rows(matrix: DataFrame, k: int, gap: int) -> DataFrame:
-    train = matrix.filter(F.col("split") == "train")
-    return mops.assign_folds(mops.positions(train, ["product_id"]), k, gap)
-
-
 def _lasso_fold_errors(matrix: DataFrame, alphas: list[float], features: list[str], k: int,
                        gap: int = 0) -> DataFrame:
     """MAE per product, fold and alpha of expanding folds over each product's training rows.
@@ -134,222 +124,115 @@ def _lasso_fold_errors(matrix: DataFrame, alphas: list[float], features: list[st
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, estimator: str = "lasso", k: int | None = None,
-                   gap: int = 0, alpha: float = 0.1, gbt: dict | None = None,
+                   gap: int = 0, alpha: float = 0.1, trees: TreeSettings | None = None,
                    features: list[str] | None = None) -> DataFrame:
     """Mean MAE of an estimator over expanding time-series folds of each product's training rows.
 
-    ``estimator`` is ``'lasso'`` (4 folds by default) or ``'gbt'`` (3 folds).
-    ``gap`` leaves rows out between a fold's training rows and its test
+    ``estimator`` is ``'lasso'`` (4 folds by default) or ``'gbt'`` (3 folds, each fit stopping when its test
+    block no longer gains).  ``gap`` leaves rows out between a fold's training rows and its test
     block; pass the label horizon to keep labels from looking into the test
     block.  One row per product: folds scored, mean MAE and per-fold MAEs.
     """
     features = features or FEATURE_ORDER
     k = k or (4 if estimator == "lasso" else 3)
-    matrix = _matrix(spark, tables_dir)
-    if estimator == "lasso":
-        errs = _lasso_fold_errors(matrix, [alpha], features, k, gap).drop("alpha")
-    elif estimator == "gbt":
-        folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
-        errs = _gbt_fold_errors(folded, [mops.gbt_params(**(gbt or {}))], features).drop("trial")
+    if estimator == "gbt":
+        matrix = training_matrix(spark, tables_dir)
+        errors = product_fits.boosted_fold_errors(matrix, features, trees or TreeSettings(), k, gap)
+        errs = errors.select("product_id", F.posexplode("fold_mae").alias("fold", "mae"))
+    elif estimator == "lasso":
+        errs = _lasso_fold_errors(_matrix(spark, tables_dir), [alpha], features, k, gap).drop("alpha")
     else:
         raise ValueError(f"unknown estimator {estimator!r}")
-    return errs.groupBy("product_id").agg(
+    return materialize(spark, errs.groupBy("product_id").agg(
         F.lit(estimator).alias("estimator"), F.count(F.lit(1)).alias("folds"), F.avg("mae").alias("cv_mae"),
-        F.sort_array(F.collect_list(F.struct("fold", "mae"))).alias("fold_mae"))
+        F.sort_array(F.collect_list(F.struct("fold", "mae"))).alias("fold_mae")), "folds")
+
+
+def _with_promotion(spark: SparkSession, report: DataFrame) -> DataFrame:
+    promoted = F.coalesce(F.col("test_mae") < F.col("baseline_test_mae"), F.lit(False))
+    return materialize(spark, report.withColumn("promoted", promoted), "models")
 
 
 def tune_lasso(spark: SparkSession, tables_dir: str, trials: int = 20, k: int = 4, gap: int = 0, seed: int = 42,
                features: list[str] | None = None) -> DataFrame:
     """Search ``alpha`` (log-uniform 1e-4 to 10) minimising fold MAE per product, then refit on all rows.
 
-    Every product, fold and trial is fitted from one aggregate of Gram
-    statistics and scored in one pass; the winner per product is refitted on
-    the whole training split and scored on both splits.
+    One row per product: ``alpha``, its fold error ``cv_mae``, the refitted model and its errors on both splits.
     """
-    features = features or FEATURE_ORDER
-    alphas = mops.sample_alphas(trials, seed)
-    matrix = _matrix(spark, tables_dir)
-    errs = _lasso_fold_errors(matrix, alphas, features, k, gap)
-    cv = errs.groupBy("product_id", "alpha").agg(F.avg("mae").alias("cv_mae"))
-    best = cv.groupBy("product_id").agg(F.min_by("alpha", F.struct("cv_mae", "alpha")).alias("alpha"),
-                                        F.min("cv_mae").alias("cv_mae")).collect()
-    train = matrix.filter(F.col("split") == "train")
-    stats = linear.gram_statistics(train, ["product_id"], features, "target")
-    fitted_all = linear.fit_lasso_groups(stats, ["product_id"], sorted({r["alpha"] for r in best}))
-    chosen = spark.createDataFrame([(r["product_id"], float(r["alpha"]), float(r["cv_mae"])) for r in best],
-                                   "product_id STRING, alpha DOUBLE, cv_mae DOUBLE")
-    fitted = fitted_all.join(chosen, ["product_id", "alpha"]).drop("n")
-    errors = mops.absolute_errors(_score_linear(matrix, fitted.drop("cv_mae"), ["product_id"], features), SPLIT_KEYS)
-    return _per_product_report(errors, fitted.select("product_id", "alpha", "cv_mae", "weight")) \
-        .withColumn("trials", F.lit(trials))
+    fitted = product_fits.tuned_lasso_products(training_matrix(spark, tables_dir), features or FEATURE_ORDER,
+                                               mops.sample_alphas(trials, seed), k, gap)
+    return _with_promotion(spark, fitted.withColumn("trials", F.lit(trials)))
 
 
 # Boosted trees ---------------------------------------------------------------------------------
 
-def _gbt_fold_errors(folded: DataFrame, settings: list[dict], features: list[str],
-                     parallelism: int = 8) -> DataFrame:
-    """MAE per product, fold and trial of boosted trees fitted on each fold's training rows.
+def fit_gbt(spark: SparkSession, tables_dir: str, settings: TreeSettings | None = None,
+            features: list[str] | None = None) -> DataFrame:
+    """Boosted regression trees per product on its training split, scored on both splits.
 
-    The fold's test block is the validation set for early stopping, as in
-    the original search.
+    By default 100 trees of depth 6.  The trees are in ``nodes``, in the form of saved models.
     """
-    spark = folded.sparkSession
-    data = mops.with_vector(folded.withColumn("__valid", F.col("role") == "test"), features)
-
-    sizes = {(r["product_id"], r["fold"]): r["count"] for r in
-             folded.filter(F.col("role") == "train").groupBy("product_id", "fold").count().collect()}
-    tasks = [(p, f, t) for p, f in sorted(sizes) for t in range(len(settings))]
-
-    def fit(task):
-        p, f, t = task
-        rows = mops.compact(data.filter((F.col("product_id") == p) & (F.col("fold") == f)), sizes[(p, f)])
-        est = mops.gbt_estimator(settings[t]).setValidationIndicatorCol("__valid")
-        model = est.fit(rows)
-        r = mops.absolute_errors(model.transform(rows.filter("__valid")), []).first()
-        rows.unpersist()
-        return p, f, t, float(r["mae"]) if r["mae"] is not None else None, int(r["n"]), len(model.trees)
-
-    out = mops.run_parallel(tasks, fit, parallelism)
-    return spark.createDataFrame(out, "product_id STRING, fold INT, trial INT, mae DOUBLE, n BIGINT, trees INT")
-
-
-def _fit_gbt_products(matrix: DataFrame, settings_per_product: dict[str, dict], features: list[str],
-                      model_root: str | None = None, parallelism: int = 8) -> list[tuple]:
-    data = mops.with_vector(matrix, features)
-    sizes = {r["product_id"]: r["count"] for r in
-             matrix.filter(F.col("split") == "train").groupBy("product_id").count().collect()}
-    settings_per_product = {p: s for p, s in settings_per_product.items() if sizes.get(p, 0) > 0}
-
-    def fit(p: str):
-        rows = data.filter(F.col("product_id") == p)
-        train = mops.compact(rows.filter(F.col("split") == "train"), sizes.get(p, 0))
-        model = mops.gbt_estimator(settings_per_product[p]).fit(train)
-        train.unpersist()
-        path = None
-        if model_root:
-            path = f"{model_root}/{registry_name(p)}"
-            model.write().overwrite().save(path)
-        errs = mops.absolute_errors(model.transform(rows), ["split"]).collect()
-        by = {r["split"]: r for r in errs}
-        tr, te = by.get("train"), by.get("test")
-        return (p, tr["n"] if tr else 0, te["n"] if te else 0, tr["mae"] if tr else None,
-                te["mae"] if te else None, te["baseline_mae"] if te else None, path)
-
-    return mops.run_parallel(sorted(settings_per_product), fit, parallelism)
-
-
-GBT_REPORT = ("product_id STRING, train_rows BIGINT, test_rows BIGINT, train_mae DOUBLE, test_mae DOUBLE, "
-              "baseline_test_mae DOUBLE, model_path STRING")
-
-
-def fit_gbt(spark: SparkSession, tables_dir: str, n_estimators: int = 100, max_depth: int = 6,
-            learning_rate: float = 0.3, subsample: float = 1.0, colsample: float = 1.0,
-            features: list[str] | None = None) -> DataFrame:
-    """Boosted regression trees per product on its training split, scored on both splits."""
-    features = features or FEATURE_ORDER
-    params = mops.gbt_params(n_estimators, max_depth, learning_rate, subsample, colsample)
-    matrix = _matrix(spark, tables_dir)
-    rows = _fit_gbt_products(matrix, {p: params for p in _products(matrix)}, features)
-    report = spark.createDataFrame(rows, GBT_REPORT)
-    promoted = F.coalesce(F.col("test_mae") < F.col("baseline_test_mae"), F.lit(False))
-    return report.withColumn("promoted", promoted).drop("model_path")
+    matrix = training_matrix(spark, tables_dir)
+    return _with_promotion(spark, product_fits.boosted_products(matrix, features or FEATURE_ORDER, settings or TreeSettings()))
 
 
-def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 2, k: int = 3, gap: int = 0, seed: int = 42,
-             features: list[str] | None = None) -> DataFrame:
-    """Random search over boosted-tree settings minimising fold MAE per product; the best is refitted."""
-    features = features or FEATURE_ORDER
-    settings = mops.sample_gbt_trials(trials, seed)
-    matrix = _matrix(spark, tables_dir)
-    folded = materialize(spark, _fold_rows(matrix, k, gap), "folds")
-    errs = _gbt_fold_errors(folded, settings, features)
-    cv = errs.groupBy("product_id", "trial").agg(F.avg("mae").alias("cv_mae"), F.avg("trees").alias("trees"))
-    best = {r["product_id"]: (r["trial"], r["cv_mae"], r["trees"]) for r in
-            cv.groupBy("product_id").agg(F.min_by(F.struct("trial", "trees"), F.struct("cv_mae", "trial")).alias("b"),
-                                         F.min("cv_mae").alias("cv_mae"))
-            .select("product_id", "b.trial", "cv_mae", "b.trees").collect()}
-    # The winner is refitted on all training rows with the number of trees its early-stopped fold
-    # fits kept on average: the refit has no held-out block to stop on.
-    refit = {p: dict(settings[t], n_estimators=max(1, int(round(trees or 1)))) for p, (t, _, trees) in best.items()}
-    rows = _fit_gbt_products(matrix, refit, features)
-    report = spark.createDataFrame(rows, GBT_REPORT).drop("model_path")
-    chosen = spark.createDataFrame(
-        [(p, t, float(cv_) if cv_ is not None else None, json.dumps(refit[p])) for p, (t, cv_, _) in best.items()],
-        "product_id STRING, trial INT, cv_mae DOUBLE, settings STRING")
-    promoted = F.coalesce(F.col("test_mae") < F.col("baseline_test_mae"), F.lit(False))
-    return report.join(chosen, "product_id").withColumn("promoted", promoted)
+def tune_gbt(spark: SparkSession, tables_dir: str, trials: int = 8, k: int = 3, gap: int = 0, seed: int = 42,
+             search_rows: int = 20_000, features: list[str] | None = None) -> DataFrame:
+    """Random search over boosted-tree settings minimising fold MAE per product; the best is refitted on all rows.
 
+    See :func:`candlecast.operators.product_fits.tuned_products`; ``trial`` is the place of the winning settings.
+    """
+    matrix = training_matrix(spark, tables_dir)
+    return _with_promotion(spark, product_fits.tuned_products(
+        matrix, features or FEATURE_ORDER, random_settings(trials, seed), k, gap, search_rows))
 
-# The training run ------------------------------------------------------------------
 
-def registry_name(product_id: str) -> str:
-    """Model name of a product: ``/`` as ``_`` plus the model suffix."""
-    return product_id.replace("/", "_") + registry.MODEL_SUFFIX
+# The training run ------------------------------------------------------------------
 
+def train(spark: SparkSession, tables_dir: str, window_sec: int = 60, prediction_window_sec: int = 300,
+          last_n_days_to_test: int = 7, trials: int = 0, settings: TreeSettings | None = None,
+          models_dir: str | None = None) -> DataFrame:
+    """The whole training job for every product; returns all run records of the model store.
+
+    Read current candles, split, fill each split, label, compute the 18 features, keep complete rows, fit boosted
+    trees on train (after a search over ``trials`` settings, if any) and score model and zero-change baseline on
+    the same test rows.  A run is ``production`` only when its test MAE is strictly below the baseline's, else
+    ``none``.  ``models_dir`` holds the tables ``model_runs`` and ``model_files``, which the forecast jobs read.
+    Each training adds a version per product and leaves the earlier ones as they are.
+    """
+    matrix = training_matrix(spark, tables_dir, window_sec, prediction_window_sec, last_n_days_to_test)
+    if trials:
+        fitted = product_fits.tuned_products(matrix, FEATURE_ORDER, random_settings(trials, 42), 3, 0, 20_000)
+    else:
+        fitted = product_fits.boosted_products(matrix, FEATURE_ORDER, settings or TreeSettings())
+    return add_models(fitted, models_dir or work_dir(spark, "models"), window_sec, prediction_window_sec)
 
-RUN_SCHEMA = ("run_id BIGINT, product_id STRING, model_name STRING, version INT, status STRING, "
-              "ohlc_window_sec INT, prediction_window_sec INT, features_to_use ARRAY<STRING>, "
-              "baseline_test_mae DOUBLE, test_mae DOUBLE, model_path STRING, created_at TIMESTAMP, "
-              "train_rows BIGINT, test_rows BIGINT, train_mae DOUBLE")
 
+def add_models(fitted: DataFrame, models_dir: str, window_sec: int, prediction_window_sec: int) -> DataFrame:
+    """Save fitted trees and one run record each under ``models_dir``, and return all records there.
 
-def train(spark: SparkSession, tables_dir: str, window_sec: int = 60, prediction_window_sec: int = 300,
-          last_n_days_to_test: int = 7, estimator: str = "lasso", alpha: float = 0.1,
-          gbt: dict | None = None, out_dir: str | None = None) -> DataFrame:
-    """The whole training job for every product; returns the run records.
-
-    Read current candles, split, fill each split, label, compute the 18
-    features, keep complete rows, fit on train, score model and zero-change
-    baseline on the same test rows, save each product's model and record one
-    run per product.  ``estimator`` is ``'lasso'`` (standardised L1
-    regression, every product from one aggregate) or ``'gbt'`` (MLlib boosted
-    trees with ``gbt`` settings, one distributed fit per product).  A run is ``production`` only when its test MAE is
-    strictly below the baseline's, else ``none``.  The runs are appended to
-    ``<out>/runs`` with versions continuing the product's earlier runs there.
+    The trees are written first, under paths of their own.  The records (one row per product) follow as a single
+    file, which appears at once: a training that fails on the way adds no run, and readers never see half of one.
     """
-    root = out_dir or work_dir(spark, "training")
-    features = list(FEATURE_ORDER)
-    candles = current_candles(read_table(spark, tables_dir, "candle_log"), window_sec)
-    matrix = materialize(spark, build_matrix(candles, window_sec, prediction_window_sec, last_n_days_to_test),
-                         "training-matrix", f"{root}/matrix")
-    if estimator == "gbt":
-        params = mops.gbt_params(**(gbt or {}))
-        rows = _fit_gbt_products(matrix, {p: params for p in _products(matrix)}, features, f"{root}/models")
-        report = spark.createDataFrame(rows, GBT_REPORT)
-    elif estimator == "lasso":
-        train_rows = matrix.filter(F.col("split") == "train")
-        fitted = linear.fit_lasso_groups(linear.gram_statistics(train_rows, ["product_id"], features, "target"),
-                                         ["product_id"], [alpha])
-        fitted = materialize(spark, fitted.drop("n"), "lasso-models", f"{root}/models")
-        errors = mops.absolute_errors(_score_linear(matrix, fitted, ["product_id"], features), SPLIT_KEYS)
-        report = _per_product_report(errors, fitted.select("product_id")).drop("promoted") \
-            .withColumn("model_path", F.lit(f"{root}/models"))
-    else:
-        raise ValueError(f"unknown estimator {estimator!r}")
-    runs_path = f"{root}/runs"
+    spark, created = fitted.sparkSession, _dt.datetime.now(_dt.timezone.utc)
+    runs_path, training = f"{models_dir}/model_runs.parquet", created.strftime("%Y%m%dT%H%M%S%f")
+    path = F.concat(registry.model_name(F.col("product_id")), F.lit(f"/{training}"))
+    fitted = materialize(spark, fitted.withColumn("model_path", path), "trained")
+    fitted.select("model_path", "base_score", "nodes").write.mode("append").parquet(f"{models_dir}/model_files.parquet")
     previous = _read_if_exists(spark, runs_path)
-    base_version = (previous.groupBy("product_id").agg(F.max("version").alias("__v"))
-                    if previous is not None else None)
-    created = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if previous is None:
+        versions = spark.createDataFrame([], "product_id string, last int")
+    else:
+        versions = previous.groupBy("product_id").agg(F.max("version").alias("last"))
     promoted = F.coalesce(F.col("test_mae") < F.col("baseline_test_mae"), F.lit(False))
-    runs = report.select(
-        "product_id", F.lit(window_sec).alias("ohlc_window_sec"),
+    runs = fitted.join(versions, "product_id", "left").select(
+        F.xxhash64("model_path").alias("run_id"), "product_id", registry.model_name(F.col("product_id")).alias("model_name"),
+        (F.coalesce("last", F.lit(0)) + 1).cast("int").alias("version"),
+        F.when(promoted, "production").otherwise("none").alias("status"), F.lit(window_sec).alias("ohlc_window_sec"),
         F.lit(prediction_window_sec).alias("prediction_window_sec"),
-        F.array(*[F.lit(f) for f in features]).alias("features_to_use"),
-        "baseline_test_mae", "test_mae", "model_path", "train_rows", "test_rows", "train_mae",
-        F.when(promoted, "production").otherwise("none").alias("status"))
-    if base_version is not None:
-        runs = runs.join(base_version, "product_id", "left")
-    else:
-        runs = runs.withColumn("__v", F.lit(None).cast("int"))
-    runs = runs.select(
-        F.xxhash64("product_id", F.lit(created.isoformat())).alias("run_id"), "product_id",
-        registry.model_name(F.col("product_id")).alias("model_name"),
-        (F.coalesce(F.col("__v"), F.lit(0)) + 1).cast("int").alias("version"), "status",
-        F.col("ohlc_window_sec").cast("int"), F.col("prediction_window_sec").cast("int"), "features_to_use",
-        "baseline_test_mae", "test_mae", "model_path", F.lit(created).cast("timestamp").alias("created_at"),
-        "train_rows", "test_rows", "train_mae")
-    runs.write.mode("append").parquet(runs_path)
+        F.array(*map(F.lit, FEATURE_ORDER)).alias("features_to_use"), "baseline_test_mae", "test_mae", "model_path",
+        F.lit(created).alias("created_at"), "train_rows", "test_rows", "train_mae")
+    runs.coalesce(1).write.mode("append").parquet(runs_path)
     return spark.read.parquet(runs_path)
 
 

@@ -1,4 +1,4 @@
-"""Models: the grouped L1 regression, time-series folds and boosted trees on made-up data."""
+"""Models: the grouped L1 regression and time-series folds on made-up data."""
 
 from __future__ import annotations
 
@@ -88,29 +88,8 @@ def test_positions_and_folds_match_brute_force(spark):
     assert got == want
 
 
-def test_boosted_trees_beat_zero_baseline_on_planted_signal(spark):
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(600, 2))
-    y = 0.02 * np.sign(x[:, 0]) + rng.normal(scale=0.002, size=600)
-    # Made-up training rows with a planted signal in feature f0.
-    rows = [(float(a), float(b), float(t), i >= 450) for i, ((a, b), t) in enumerate(zip(x, y))]
-    df = mops.with_vector(spark.createDataFrame(rows, "f0 DOUBLE, f1 DOUBLE, target DOUBLE, is_test BOOLEAN"),
-                          ["f0", "f1"])
-    model = mops.gbt_estimator(mops.gbt_params(n_estimators=10, max_depth=3)).fit(df.filter(~F.col("is_test")))
-    r = mops.absolute_errors(model.transform(df.filter("is_test")), []).first()
-    assert r["mae"] < 0.5 * r["baseline_mae"]
-
-
-def test_tree_settings_outside_mllib_are_rejected():
-    import pytest
-    with pytest.raises(ValueError):
-        mops.gbt_params(max_depth=50)
-    with pytest.raises(ValueError):
-        mops.gbt_params(reg_alpha=0.1)
-
-
 def test_lasso_fold_search_prefers_the_alpha_that_finds_a_planted_signal(spark):
-    from candlecast.plans.models import _fold_rows, _lasso_fold_errors
+    from candlecast.plans.models import _lasso_fold_errors
 
     rng = np.random.default_rng(21)
     rows = []
@@ -122,7 +101,7 @@ def test_lasso_fold_search_prefers_the_alpha_that_finds_a_planted_signal(spark):
                                          "f0 DOUBLE, f1 DOUBLE, target DOUBLE")
     errs = _lasso_fold_errors(matrix, [1e-3, 10.0], ["f0", "f1"], 3, 0)
     # The same errors as fitting each fold on an explicit copy of its training rows.
-    folded = _fold_rows(matrix, 3, 0)
+    folded = mops.assign_folds(mops.positions(matrix, ["product_id"]), 3, 0)
     for fold in range(3):
         tr = np.array([(r.f0, r.f1, r.target) for r in folded.filter((F.col("fold") == fold) & (F.col("role") == "train")).collect()])
         b, w, mu, sd = linear.solve_lasso(len(tr), tr[:, :2].sum(0), tr[:, 2].sum(), tr[:, :2].T @ tr[:, 2],
@@ -148,19 +127,3 @@ def test_a_tie_or_a_failed_run_is_not_promoted(spark):
         "prediction_window_sec INT")
     got = {r.run_id: (r.promoted, r.horizon_ok) for r in registry.promotion(runs).collect()}
     assert got == {1: (True, True), 2: (False, True), 3: (False, True), 4: (False, True), 5: (True, False)}
-
-
-def test_saved_trees_predict_the_same_after_loading(spark, tmp_path):
-    from pyspark.ml.regression import GBTRegressionModel
-
-    rng = np.random.default_rng(4)
-    # Made-up rows for a small fit.
-    rows = [(float(a), float(b), float(0.3 * a)) for a, b in rng.normal(size=(200, 2))]
-    df = mops.with_vector(spark.createDataFrame(rows, "f0 DOUBLE, f1 DOUBLE, target DOUBLE"), ["f0", "f1"])
-    model = mops.gbt_estimator(mops.gbt_params(n_estimators=5, max_depth=3)).fit(df)
-    path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
-    again = GBTRegressionModel.load(path)
-    a = [r.prediction for r in model.transform(df).collect()]
-    b = [r.prediction for r in again.transform(df).collect()]
-    assert a == b
