@@ -149,6 +149,26 @@ def write_candles(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
+def missing_candles(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                    as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Repair the candle table: add the candles of one-minute windows that have trades but no candle, and return them.
+
+    Candles that exist stay as they are, so a second run on the same ``table_root`` finds none.  Without one, a new table
+    is made from the landed candle writes.  Trades dated after ``as_of_ms`` are left out.
+    """
+    table = table_ops.CandleTable(spark, table_root or work_dir(spark, "candle-table"))
+    if table_root is None:
+        table.upsert(read_table(spark, tables_dir, "candle_log").select(*CANDLE_COLUMNS, "window_sec", "write_seq"),
+                     seq_col="write_seq", writer="candle-log")
+    key = ["product_id", "timestamp"]
+    candles = candles_from_trades(message_trades(spark, tables_dir, as_of_ms), 60)
+    path = work_dir(spark, "missing-candles")
+    candles.join(table.read(60).select(*key), key, "left_anti").write.mode("overwrite").parquet(path)
+    missing = spark.read.parquet(path).select(*CANDLE_COLUMNS)
+    table.upsert(missing, window_sec=60, writer="repair")
+    return missing
+
+
 def load_candles_csv(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """CSV candle exports into the candle table (one row per key), read back from the table."""
     candles = candle_csv.candles_from_csv(read_table(spark, tables_dir, "candle_csv"))

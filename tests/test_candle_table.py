@@ -60,3 +60,11 @@ def test_jobs_that_share_a_table_keep_their_rows(spark):
     table.compact()
     table.upsert(loads[0], batch_id=0, window_sec=60, writer="csv")
     assert {(r.product_id, r.close) for r in table.read(60).collect()} == want
+
+
+def test_a_second_repair_finds_no_missing_candles(spark, small_dir, tmp_path):
+    from candlecast.plans import ingest
+
+    root = str(tmp_path / "table")
+    assert ingest.missing_candles(spark, small_dir, table_root=root).count() > 0
+    assert ingest.missing_candles(spark, small_dir, table_root=root).count() == 0
