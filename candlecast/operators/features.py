@@ -9,9 +9,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlecast.functions.timecols import calendar_columns
-from candlecast.operators import indicators as ind
-from candlecast.operators.smoothing import add_recursive_indicators, needed_halo
+from candlecast.operators.feature_grid import BLOCK_ROWS, feature_series
+from candlecast.operators.smoothing import needed_halo
 from candlecast.operators.indicators import FEATURE_ORDER
 
 DEFAULT_PERIODS = {
@@ -31,34 +30,19 @@ def required_halo(periods: dict | None = None, n_candles_into_future: int = 5) -
     return max(needed_halo([max(2.0, x) for x in smoothers]), max(windows) + 1)
 
 
-def add_features(blocked: DataFrame, n_candles_into_future: int = 5, periods: dict | None = None,
-                 keys: list[str] | None = None) -> DataFrame:
-    """Append the 18 features to a blocked filled series (halo rows included).
+def with_features(candles: DataFrame, n_candles_into_future: int = 5, periods: dict | None = None, step_ms: int = 60_000,
+                  keys: list[str] | None = None, horizons: list[int] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The filled series of ``candles`` with the 18 features and ``target``, the change over the label horizon.
 
-    The recursive indicators run first, in one pass per block that passes
-    every column through; the window indicators then reuse the same
-    ``(product, block)`` partitioning, so the whole transform has no
-    exchange of grid rows beyond the layout's own.
+    ``horizons`` adds ``trailing_<h>`` and ``forward_<h>`` for each of them; see
+    :func:`candlecast.operators.feature_grid.feature_series` for the other columns.
     """
-    p = dict(DEFAULT_PERIODS, **(periods or {}))
-    keys = keys or ["product_id", "block"]
-    df = add_recursive_indicators(blocked, ("RSI", "MACD", "ATR", "ADX"), keys=keys,
-                                  params={"rsi": p["rsi"], "macd": p["macd"], "atr": p["atr"], "adx": p["adx"]})
-    cal = calendar_columns("timestamp")
-    df = df.select(
-        "*",
-        ind.momentum(p["mom"], keys).alias("MOM"),
-        ind.rate_of_change(p["roc"], keys).alias("ROC"),
-        ind.rolling_stddev(p["stddev"][0], p["stddev"][1], keys).alias("STDDEV"),
-        ind.force_index(keys).alias("FI"),
-        ind.last_observed_target(n_candles_into_future, keys).alias("last_observed_target"),
-        *[v.alias(k) for k, v in cal.items()],
-    )
-    df = ind.add_stochastic(df, *p["stoch"], keys=keys)
-    df = ind.add_ultimate_oscillator(df, *p["ultosc"], keys=keys)
-    df = ind.add_money_flow_index(df, p["mfi"], keys=keys)
-    df = ind.add_on_balance_volume(df, keys=keys)
-    return df
+    h = n_candles_into_future
+    wanted = sorted({h, *(horizons or [])})
+    rows = feature_series(candles, dict(DEFAULT_PERIODS, **(periods or {})), wanted, required_halo(periods, max(wanted)),
+                          step_ms, keys, block_rows)
+    hidden = [f"{side}_{x}" for x in wanted if x not in (horizons or []) for side in ("trailing", "forward")]
+    return rows.withColumns({"last_observed_target": F.col(f"trailing_{h}"), "target": F.col(f"forward_{h}")}).drop(*hidden)
 
 
 def complete_feature_rows(df: DataFrame) -> DataFrame:
@@ -67,17 +51,19 @@ def complete_feature_rows(df: DataFrame) -> DataFrame:
 
 
 class FeatureEngineering(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Stateless transformer adding the 18 features to a filled series, saved with its periods."""
+    """Stateless transformer from candles to their filled series with the 18 features, saved with its periods."""
 
     nCandlesIntoFuture = Param(Params._dummy(), "nCandlesIntoFuture", "label horizon in candles",
                                typeConverter=TypeConverters.toInt)
     periodsJson = Param(Params._dummy(), "periodsJson", "indicator periods as JSON",
                         typeConverter=TypeConverters.toString)
 
+    windowSec = Param(Params._dummy(), "windowSec", "seconds per candle", typeConverter=TypeConverters.toInt)
+
     @keyword_only
-    def __init__(self, nCandlesIntoFuture: int = 5, periodsJson: str = "{}"):
+    def __init__(self, nCandlesIntoFuture: int = 5, periodsJson: str = "{}", windowSec: int = 60):
         super().__init__()
-        self._setDefault(nCandlesIntoFuture=5, periodsJson="{}")
+        self._setDefault(nCandlesIntoFuture=5, periodsJson="{}", windowSec=60)
         self._set(**self._input_kwargs)
 
     def periods(self) -> dict:
@@ -86,9 +72,9 @@ class FeatureEngineering(Transformer, DefaultParamsReadable, DefaultParamsWritab
                 for k, v in json.loads(self.getOrDefault(self.periodsJson)).items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """``dataset`` is a blocked filled series; the result keeps its own rows only."""
-        out = add_features(dataset, self.getOrDefault(self.nCandlesIntoFuture), self.periods())
-        return out.filter(~F.col("is_halo"))
+        """``dataset`` holds the candles of one window size; the result is their filled series with the features."""
+        return with_features(dataset, self.getOrDefault(self.nCandlesIntoFuture), self.periods(),
+                             self.getOrDefault(self.windowSec) * 1000)
 
 
 def feature_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:

@@ -74,29 +74,12 @@ def _with_successors(candles: DataFrame, keys: list[str], step_ms: int, block_ro
                     F.coalesce("__close_in", "__close_before").alias("__close"), "__first", "__last")
 
 
-def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
-                      keys: list[str] | None = None, block_rows: int = BLOCK_ROWS,
-                      halo_rows: int = HALO_ROWS, ahead_rows: int = 0) -> DataFrame:
-    """Gap-filled series laid out in ``(key, block)`` partitions with halo rows.
-
-    Output columns: the series keys, ``timestamp``, the candle values,
-    ``is_filled``, ``row_index`` (0 at the series' first row), ``block``
-    (``row_index // block_rows``), ``is_halo`` (a copy of one of the last
-    ``halo_rows`` rows of the previous block, or of the first ``ahead_rows``
-    rows of the next block) and ``series_rows`` (rows in the whole series).  Rows are hash-partitioned on
-    ``(key, block)``; window operators over ``partitionBy(key, block)``
-    reuse that exchange.
+def series_pieces(candles: DataFrame, step_ms: int, include_last: bool, keys: list[str], block_rows: int,
+                  halo_rows: int, ahead_rows: int) -> DataFrame:
+    """The filled series as runs of rows ``__lo`` to ``__hi`` that follow one candle, on the layout of :func:`fill_gaps_blocked`.
 
-    Fill rules: a missing or NULL close takes the previous close; missing or
-    NULL open, high, low and vwap take that close; missing or NULL volume is
-    0.  Input times must lie on the grid.
-
-    The window that finds each candle's successor runs over the sparse
-    candles.  Each gap is cut into block-aligned pieces and only those
-    pieces are shuffled; the grid rows are generated after the exchange, at
-    most one block per array.
+    The candle itself is row ``__r0``; ``__close`` is the last known close.
     """
-    keys = keys or ["product_id"]
     B, H = block_rows, halo_rows
     sparse = _with_successors(candles, keys, step_ms, B)
     r0 = ((F.col("timestamp") - F.col("__first")) / step_ms).cast("long")
@@ -124,7 +107,33 @@ def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: b
     # the partition count is pinned: adaptive execution must not coalesce it
     # by the pieces' size.
     parts = int(candles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seg = seg.repartition(parts, *keys, "block")
+    return seg.repartition(parts, *keys, "block")
+
+
+def fill_gaps_blocked(candles: DataFrame, step_ms: int = 60_000, include_last: bool = True,
+                      keys: list[str] | None = None, block_rows: int = BLOCK_ROWS,
+                      halo_rows: int = HALO_ROWS, ahead_rows: int = 0) -> DataFrame:
+    """Gap-filled series laid out in ``(key, block)`` partitions with halo rows.
+
+    Output columns: the series keys, ``timestamp``, the candle values,
+    ``is_filled``, ``row_index`` (0 at the series' first row), ``block``
+    (``row_index // block_rows``), ``is_halo`` (a copy of one of the last
+    ``halo_rows`` rows of the previous block, or of the first ``ahead_rows``
+    rows of the next block) and ``series_rows`` (rows in the whole series).  Rows are hash-partitioned on
+    ``(key, block)``; window operators over ``partitionBy(key, block)``
+    reuse that exchange.
+
+    Fill rules: a missing or NULL close takes the previous close; missing or
+    NULL open, high, low and vwap take that close; missing or NULL volume is
+    0.  Input times must lie on the grid.
+
+    The window that finds each candle's successor runs over the sparse
+    candles.  Each gap is cut into block-aligned pieces and only those
+    pieces are shuffled; the grid rows are generated after the exchange, at
+    most one block per array.
+    """
+    keys = keys or ["product_id"]
+    seg = series_pieces(candles, step_ms, include_last, keys, block_rows, halo_rows, ahead_rows)
     rows = seg.withColumn("row_index", F.explode(F.sequence("__lo", "__hi")))
     filled = F.col("row_index") != F.col("__r0")
     close = F.col("__close")

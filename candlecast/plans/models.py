@@ -20,7 +20,7 @@ from candlecast.operators import product_fits, registry
 from candlecast.operators import series as ops
 from candlecast.operators.boosting import TreeSettings, random_settings
 from candlecast.operators.candle_table import current_candles
-from candlecast.operators.features import FEATURE_ORDER, add_features, required_halo
+from candlecast.operators.features import FEATURE_ORDER, with_features
 from candlecast.session import work_dir
 from candlecast.sources.tables import read_table
 
@@ -37,14 +37,8 @@ def build_matrix(candles: DataFrame, window_sec: int = 60, prediction_window_sec
     timestamp, block, close``, the features in model order and ``target``.
     """
     h = ops.check_horizon(window_sec, prediction_window_sec)
-    split = ops.time_split(candles, last_n_days_to_test)
-    halo = required_halo(periods, h)
-    blocked = ops.fill_gaps_blocked(split, step_ms=window_sec * 1000, keys=SPLIT_KEYS,
-                                    block_rows=ops.block_rows_for(candles.sparkSession, halo, h), halo_rows=halo,
-                                    ahead_rows=h)
-    labelled = ops.forward_return(blocked, h, keys=[*SPLIT_KEYS, "block"], keep_null=True)
-    feats = add_features(labelled, h, periods, keys=[*SPLIT_KEYS, "block"])
-    own = feats.filter(~F.col("is_halo")).dropna(subset=[*FEATURE_ORDER, "target"])
+    own = with_features(ops.time_split(candles, last_n_days_to_test), h, periods, window_sec * 1000,
+                        SPLIT_KEYS).dropna(subset=[*FEATURE_ORDER, "target"])
     return own.select(*SPLIT_KEYS, "timestamp", "block", "close", *FEATURE_ORDER, "target")
 
 

@@ -8,8 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlecast.operators.features import FEATURE_ORDER, add_features, required_halo
-from candlecast.operators.series import fill_gaps_blocked
+from candlecast.operators.features import FEATURE_ORDER, with_features
 from reference_indicators import features as ref_features
 from reference_indicators import fill as ref_fill
 
@@ -58,9 +57,7 @@ def computed(spark):
     schema = ("product_id string, timestamp long, open double, high double, low double, close double, "
               "volume double, vwap double")
     df = spark.createDataFrame([tuple(r[k] for k in schema_cols(schema)) for r in rows], schema)
-    halo = required_halo()
-    blocked = fill_gaps_blocked(df, block_rows=700, halo_rows=halo)
-    got = add_features(blocked).filter(~F.col("is_halo")).toPandas()
+    got = with_features(df, block_rows=700).toPandas()
     return rows, got
 
 
