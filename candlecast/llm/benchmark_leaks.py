@@ -178,10 +178,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         worth = np.zeros(size)
         worth[own] = weights[own]
         least = 0.5 * worth.sum()
-        held = np.concatenate([[0], np.cumsum(worth[terms])])
         lows, highs = np.maximum(begins - width, 0), np.minimum(begins + 2 * width, len(terms))
-        # Repeated words count each time here, so this only leaves out passages that hold too little.
-        for at in np.flatnonzero(held[highs] - held[lows] >= least * (1 - 1e-9)):
+        asked = np.arange(len(begins))
+        if 3 * width * len(begins) > len(terms):
+            # Repeated words count each time here, so this only leaves out passages that hold too little.
+            held = np.concatenate([[0], np.cumsum(worth[terms])])
+            asked = np.flatnonzero(held[highs] - held[lows] >= least * (1 - 1e-9))
+        for at in asked:
             if worth[np.unique(terms[lows[at]:highs[at]])].sum() >= least:
                 yield int(begins[at])
 

@@ -23,6 +23,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?s>|/?INST\])")
 TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
+ENCODED_AT_ONCE = 1 << 20  # characters
 FORMATTED = "struct<formatted: string, token_ids: array<int>, loss_mask: array<boolean>, loss_spans: array<array<int>>>"
 
 
@@ -71,16 +72,33 @@ def masked(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarra
 
 def format_turns(turns: Column, vocabulary: bytes) -> Column:
     """Struct of the formatted text, its token ids, the loss mask per token and the character spans under it."""
+    def formed(rendered: list[tuple[str, list[tuple[int, int]]]]) -> pa.Array:
+        coded = chat_tokenizer(vocabulary).encode_batch([text for text, _ in rendered], add_special_tokens=False)
+        ids, masks, covered = [], [], []
+        for (_, spans), tokens in zip(rendered, coded):
+            mask, own = masked(np.array(tokens.offsets, dtype=np.int64).reshape(-1, 2), spans)
+            ids.append(np.array(tokens.ids, dtype=np.int32))
+            masks.append(mask)
+            covered.append(own)
+        ends = pa.array(np.cumsum([0] + [len(i) for i in ids]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.array([text for text, _ in rendered], pa.string()),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(masks))),
+             pa.array(covered, pa.list_(pa.list_(pa.int32())))],
+            ["formatted", "token_ids", "loss_mask", "loss_spans"])
+
     @F.arrow_udf(FORMATTED)
     def form(conversations: pa.Array) -> pa.Array:
-        rendered = [render(c) for c in conversations.to_pylist()]
-        coded = chat_tokenizer(vocabulary).encode_batch([text for text, _ in rendered], add_special_tokens=False)
-        rows = []
-        for (text, spans), tokens in zip(rendered, coded):
-            mask, covered = masked(np.array(tokens.offsets, dtype=np.int64).reshape(-1, 2), spans)
-            rows.append({"formatted": text, "token_ids": tokens.ids, "loss_mask": mask.tolist(), "loss_spans": covered})
-        return pa.array(rows, pa.struct([("formatted", pa.string()), ("token_ids", pa.list_(pa.int32())),
-                                         ("loss_mask", pa.list_(pa.bool_())), ("loss_spans", pa.list_(pa.list_(pa.int32())))]))
+        # An encoding takes about 100 times the memory of its text, so only some are held at a time.
+        parts, held, size = [], [], 0
+        for i in range(len(conversations)):
+            held.append(render(conversations[i].as_py()))
+            size += len(held[-1][0])
+            if size >= ENCODED_AT_ONCE or i == len(conversations) - 1:
+                parts.append(formed(held))
+                held, size = [], 0
+        return pa.concat_arrays(parts)
     return form(turns)
 
 

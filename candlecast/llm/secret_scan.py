@@ -15,6 +15,7 @@ import hashlib
 import random
 import re
 import uuid
+from bisect import bisect_left
 from itertools import pairwise
 
 import pyarrow as pa
@@ -89,17 +90,23 @@ def assigned(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     return values, logins
 
 
+def covered(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a part of ``start`` to ``end`` lies in one of the sorted ``spans``, which don't overlap."""
+    before = bisect_left(spans, (end,)) - 1
+    return before >= 0 and spans[before][1] > start
+
+
 def candidates(text: str) -> list[tuple[int, int, str, list[float]]]:
     """Start, end, value and measures of everything in ``text`` that could be a secret."""
     found = [(m.start(), m.end(), m[0], []) for m in PRIVATE_KEY.finditer(text)] if "PRIVATE KEY" in text else []
     closed = [(a, b) for a, b, _, _ in found]
     values, logins = assigned(text) if "=" in text or ":" in text or SECRET_WORDS.search(text) else ([], [])
     emails = [m.span() for m in EMAIL.finditer(text)] if "@" in text else []
-    emails = [(a, b) for a, b in emails if not any(a < d and c < b for c, d in logins)]
-    taken = closed + emails
+    emails = [(a, b) for a, b in emails if not covered(logins, a, b) and not covered(closed, a, b)]
+    taken = sorted(closed + emails)
     begun = {a for a, _ in logins}
     spans = {(a, b) for a, b in values if a not in begun} | set(logins)
-    spans = {(a, b) for a, b in spans if not any(c <= a < d for c, d in taken)}
+    spans = {(a, b) for a, b in spans if not covered(taken, a, a + 1)}
     for a, b in sorted(spans):
         found.append((a, b, text[a:b], measures(text[a:b], text[max(0, a - BEFORE_CHARS):a])))
     digits = re.finditer("[0-9]", text)
@@ -116,7 +123,7 @@ def candidates(text: str) -> list[tuple[int, int, str, list[float]]]:
         first = start + max(match[0].rfind("=", 0, -2), -1) + 1 if "=" in match[0].rstrip("=") else start
         value = text[first:end].rstrip(".")
         if (len(value) >= LEAST_CHARS and any(c.isalpha() for c in value)
-                and (first, first + len(value)) not in spans and not any(a <= first < b for a, b in taken)):
+                and (first, first + len(value)) not in spans and not covered(taken, first, first + 1)):
             found.append((first, first + len(value), value, measures(value, text[max(0, first - BEFORE_CHARS):first])))
     return found
 
@@ -179,23 +186,42 @@ def train_forest(spark: SparkSession, findings: list[tuple[str, str, int]]) -> P
     return PipelineModel([forest])
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """Secrets in ``text``: doc_id, start, end, secret and score, one row each.
+def scan_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5, key: str = "doc_id") -> DataFrame:
+    """Secrets in ``text``: the ``key`` column, start, end, secret and score, one row each.
 
     Null and empty texts have none; repeated rows repeat their findings.
     """
-    found = docs.select("doc_id", F.explode(find_candidates(F.col("text"))).alias("c")).select("doc_id", "c.*")
+    found = docs.select(key, F.explode(find_candidates(F.col("text"))).alias("c")).select(key, "c.*")
     judged = forest.transform(found.where("size(measures) > 0").withColumn("features", array_to_vector("measures")))
     judged = judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
-    return judged.select("doc_id", "start", "end", F.col("value").alias("secret"), "score").union(
-        found.where("size(measures) = 0").select("doc_id", "start", "end", "value", F.lit(1.0)))
+    return judged.select(key, "start", "end", F.col("value").alias("secret"), "score").union(
+        found.where("size(measures) = 0").select(key, "start", "end", "value", F.lit(1.0)))
+
 
+def without_spans(text: str, spans: list[dict], mark: str) -> str:
+    """``text`` with ``mark`` in place of each span; spans that overlap get one mark."""
+    parts, at = [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mark`` in the texts of its doc_id."""
-    own = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), asc=False).secret.alias("own_secrets"))
-    clean = F.aggregate("own_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return docs.join(own, "doc_id", "left").withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
+
+def redact_secrets(docs: DataFrame, forest: PipelineModel, mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with ``mark`` where a secret was found; the same characters elsewhere stay.
+
+    Findings depend on the text alone and return to it by its digest, so ids may be null or repeated.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without_spans(t, s, mark) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())],
+                        pa.string())
+
+    digest = F.sha2("text", 256)
+    found = scan_secrets(docs.select(digest.alias("__digest"), "text"), forest, key="__digest").groupBy(
+        F.col("__digest").alias("__of")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    return docs.join(found, digest == F.col("__of"), "left").withColumn("text", cut("text", "__spans")).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

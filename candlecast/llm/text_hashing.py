@@ -17,6 +17,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 PLACES = np.random.default_rng(11).integers(1, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 CODES = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
+CASED_CODES = CODES.copy()  # tell capitals from small letters
 CODES[65:91] = CODES[97:123]
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -57,8 +58,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE,
+                codes: np.ndarray = CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, each row's first word position (with the end), and the words' byte starts."""
     word = np.zeros(len(data) + 1, dtype=bool)
     np.logical_not(apart[data], out=word[:-1])
@@ -74,7 +75,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     if len(data) > len(up):
         up, down = powers(BASE, len(data)), powers(INVERSE, len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(CODES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum(codes[data] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[stops + 1] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets), starts
 

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlecast.llm.storage import landed, tokenizer_file
+from candlecast.llm.text_hashing import CASED_CODES, text_slices, word_hashes
 from candlecast.session import work_dir
 
 BLOCK_IDS = 1 << 20
 SAMPLE_EVERY = 256
 REMEMBERED_WORDS = 1_000_000
+BETWEEN_WORDS = np.isin(np.arange(256), [10, 32])
 BLOCK_SCHEMA = ("part int, part_start long, n_ids long, id_bytes int, ids binary, doc_ids array<long>, "
                 "low_bits int, low binary, high binary, samples array<int>")
 
@@ -74,28 +76,55 @@ class Boundaries:
         return ((ones - np.arange(count)) << self.low_bits) | low
 
 
-class WordEncoder(dict):
-    """Ids of words as bytes.  White space never joins a token here, so words are encoded apart and remembered."""
+class WordEncoder:
+    """Token ids of whole texts.  White space never joins a token here, so each distinct word is encoded once.
+
+    Words are known by their 64-bit hashes; ``begins`` and ``counts`` say where a word's ids lie in ``ids``.
+    """
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def add(self, words: set[str]) -> None:
-        if len(self) + len(words) > REMEMBERED_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, self.dtype).tobytes()
-
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.ids, self.begins, self.counts = np.zeros(0, self.dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, hashes: list[int], words: list[str]) -> None:
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        counts = np.array([len(c) for c in coded], dtype=np.int64)
+        self.place.update(zip(hashes, range(len(self.place), len(self.place) + len(hashes))))
+        self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.append(self.counts, counts)
+        self.ids = np.append(self.ids, np.array([i for c in coded for i in c], dtype=self.dtype))
+
+    def places(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every word's place among the known words, and each text's first word (with the end)."""
+        hashes, rows, starts = word_hashes(data, offsets, BETWEEN_WORDS, CASED_CODES)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.place) + len(distinct) > REMEMBERED_WORDS:
+            self.forget()
+        known = distinct.tolist()
+        new = [i for i, h in enumerate(known) if h not in self.place]
+        if new:
+            begins = starts[first[new]]
+            stops = np.sort(np.append(np.flatnonzero(BETWEEN_WORDS[data]), offsets[1:]))
+            ends = stops[np.searchsorted(stops, begins, "right")]
+            self.learn([known[i] for i in new], [data[a:b].tobytes().decode() for a, b in zip(begins, ends)])
+        return np.array([self.place[h] for h in known], dtype=np.int64)[which], rows
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """Ids of each text followed by the end id."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.add(set().union(*split))
-        end = np.array([end_id], self.dtype).tobytes()
-        return [b"".join(map(self.__getitem__, words)) + end for words in split]
+        for _, data, offsets in text_slices(texts):
+            words, rows = self.places(data, offsets)
+            counts = self.counts[words]
+            after = np.append(0, np.cumsum(counts))
+            ids = self.ids[np.repeat(self.begins[words] - after[:-1], counts) + np.arange(after[-1])]
+            ids = np.insert(ids, after[rows[1:]], end_id)
+            ends = (after[rows] + np.arange(len(rows))).tolist()
+            yield from (ids[a:b].tobytes() for a, b in zip(ends, ends[1:]))
 
 
 @lru_cache(maxsize=2)
@@ -128,16 +157,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
         own, part, start = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                for doc_id, coded in zip(rows.column("doc_id").to_pylist(), own.encode(texts, end_id)):
-                    doc_ids.append(doc_id)
-                    ids.append(coded)
-                    held += len(coded) // own.dtype.itemsize
-                    if held >= BLOCK_IDS:
-                        yield pa.RecordBatch.from_pylist([block(part, start, own.dtype, doc_ids, ids)], ARROW_BLOCK)
-                        doc_ids, ids, start, held = [], [], start + held, 0
+            for doc_id, coded in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text"), end_id)):
+                doc_ids.append(doc_id)
+                ids.append(coded)
+                held += len(coded) // own.dtype.itemsize
+                if held >= BLOCK_IDS:
+                    yield pa.RecordBatch.from_pylist([block(part, start, own.dtype, doc_ids, ids)], ARROW_BLOCK)
+                    doc_ids, ids, start, held = [], [], start + held, 0
         if ids:
             yield pa.RecordBatch.from_pylist([block(part, start, own.dtype, doc_ids, ids)], ARROW_BLOCK)
 
