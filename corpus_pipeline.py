@@ -13,7 +13,7 @@ from candlecast.llm.benchmark_leaks import find_leaks
 from candlecast.llm.compression_quality import fit_on_labels, quality_score
 from candlecast.llm.near_duplicates import similar_documents
 from candlecast.llm.piece_encoding import round_trip
-from candlecast.llm.secret_scan import example_findings, redact_secrets, scan_secrets, train_forest
+from candlecast.llm.secret_scan import example_findings, redact_secrets, train_forest
 from candlecast.llm.storage import landed, materialize, tokenizer_file
 
 
@@ -37,8 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; the documents stay."""
-    secrets = scan_secrets(docs, train_forest(spark, example_findings()))
-    return redact_secrets(docs, secrets).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, train_forest(spark, example_findings())).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
