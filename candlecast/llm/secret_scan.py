@@ -198,14 +198,15 @@ def scan_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5,
         found.where("size(measures) = 0").select(key, "start", "end", "value", F.lit(1.0)))
 
 
-def without_spans(text: str, spans: list[dict], mark: str) -> str:
-    """``text`` with ``mark`` in place of each span; spans that overlap get one mark."""
-    parts, at = [], 0
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if span["start"] >= at:
-            parts += [text[at:span["start"]], mark]
-        at = max(at, span["end"])
-    return "".join([*parts, text[at:]])
+def without_spans(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each span (start and end in characters); spans that overlap get one mark."""
+    def passed(done: Column, span: Column) -> Column:
+        more = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= done["at"], more).otherwise(done["text"]).alias("text"))
+
+    return F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), passed,
+                       lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
 def redact_secrets(docs: DataFrame, forest: PipelineModel, mark: str = "[SECRET]") -> DataFrame:
@@ -213,15 +214,11 @@ def redact_secrets(docs: DataFrame, forest: PipelineModel, mark: str = "[SECRET]
 
     Findings depend on the text alone and return to it by its digest, so ids may be null or repeated.
     """
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([without_spans(t, s, mark) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())],
-                        pa.string())
-
     digest = F.sha2("text", 256)
     found = scan_secrets(docs.select(digest.alias("__digest"), "text"), forest, key="__digest").groupBy(
         F.col("__digest").alias("__of")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
-    return docs.join(found, digest == F.col("__of"), "left").withColumn("text", cut("text", "__spans")).select(*docs.columns)
+    return docs.join(found, digest == F.col("__of"), "left").withColumn(
+        "text", F.coalesce(without_spans(F.col("text"), F.col("__spans"), mark), "text")).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
