@@ -25,7 +25,7 @@ from candlecast.llm.text_hashing import PUNCTUATION, text_slices, word_hashes
 RANK = 48
 WORDS_AT_ONCE = 50_000
 COMPARED_AT_ONCE = 1 << 21  # passages times items
-SCALES = (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)  # words of a passage; an item is sought in the first that holds it
+SCALES = (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)  # words of a passage; an item or part is sought in the first that holds it
 LATENT_SHARE = 0.35  # of an item's own length in the latent space, held by a passage
 SHARE, SHARE_WITH_ANSWER = 0.75, 0.6
 
@@ -89,6 +89,24 @@ def runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             held, words, first = [], 0, row + 1
 
 
+class Postings:
+    """Where each term stands in a run of documents, and for every place the one before with the same term."""
+
+    def __init__(self, terms: np.ndarray, size: int) -> None:
+        self.terms = terms
+        self.order = np.argsort(terms, kind="stable")
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=size))])
+        self.before = np.full(len(terms), -1)
+        again = np.flatnonzero(np.diff(terms[self.order]) == 0)
+        self.before[self.order[again + 1]] = self.order[again]
+
+    def of(self, own: np.ndarray) -> np.ndarray:
+        """All places of the terms ``own``, term by term."""
+        counts = self.bounds[own + 1] - self.bounds[own]
+        skipped = np.repeat(self.bounds[own] - np.cumsum(counts) + counts, counts)
+        return self.order[skipped + np.arange(len(skipped))]
+
+
 def summed(sequences: DataFrame, add: Callable[[np.ndarray, pa.Array], None], shape: tuple[int, int]) -> np.ndarray:
     """What ``add`` puts into a table of ``shape`` over all documents: one partial table per task, summed by Spark."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, share (weight of the item's words found in order), answer_share (the same for
     its last sentence) and first_word (where the passage starts), one row per document row and item.
     A passage counts at a share of 0.75, or of 0.6 if the answer is as complete.  Case and ASCII punctuation
-    are ignored.  Null and empty texts or items match nothing; longer items than 512 words are sought by
-    their first 512-word passage and aligned as a whole.
+    are ignored.  Null and empty texts or items match nothing; items of more than 512 words are sought by
+    all their parts and aligned as a whole.
     """
     items = read_items(benchmark)
     schema = "doc_id long, item_id long, share double, answer_share double, first_word long"
@@ -164,32 +182,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rarity[0] = 0
     latent = latent_terms(sequences, rarity)
     weights = rarity ** 2  # as in the dot product of two TF-IDF vectors, so that common words hardly count
-    scale = [next((s for s in SCALES if len(w) <= s), SCALES[-1]) for w in items.words]
-    mass = np.array([weights[w[:s]].sum() for w, s in zip(items.words, scale)])
-    goal = np.stack([latent[w[:s]].sum(axis=0) for w, s in zip(items.words, scale)])
+    parts = [(k, part) for k, w in enumerate(items.words) for part in np.array_split(w, -(-len(w) // SCALES[-1]))]
+    scale = [next(s for s in SCALES if len(w) <= s) for _, w in parts]
+    mass = np.array([weights[w].sum() for _, w in parts])
+    goal = np.stack([latent[w].sum(axis=0) for _, w in parts])
     goal /= (goal ** 2).sum(axis=1, keepdims=True) + 1e-30
     held_mass = SHARE_WITH_ANSWER / 2
-    vocabulary = [np.unique(w) for w in items.words]
+    vocabulary = [np.unique(w) for _, w in parts]
     groups = {s: np.flatnonzero(np.array(scale) == s) for s in set(scale)}
 
-    def well_covered(terms: np.ndarray, begins: np.ndarray, width: int, item: int) -> Iterator[int]:
-        """Those of the passages with half of the item's distinct words, by weight, in or next to them."""
-        own = vocabulary[item]
+    def well_covered(places: Postings, begins: np.ndarray, width: int, part: int) -> Iterator[int]:
+        """Those of the passages with half of the part's distinct words, by weight, in or next to them."""
+        own = vocabulary[part]
         worth = np.zeros(size)
         worth[own] = weights[own]
-        least = 0.5 * worth.sum()
-        held = np.concatenate([[0], np.cumsum(worth[terms])])
-        lows, highs = np.maximum(begins - width, 0), np.minimum(begins + 2 * width, len(terms))
+        least = 0.5 * worth.sum() * (1 - 1e-9)
+        at = places.of(own)
+        quarters = np.bincount(at // (width // 4), worth[places.terms[at]], int(begins[-1]) // (width // 4) + 8)
+        held = np.concatenate([[0], np.cumsum(quarters)])
+        quarter = begins // (width // 4)
         # Repeated words count each time here, so this only leaves out passages that hold too little.
-        for at in np.flatnonzero(held[highs] - held[lows] >= least * (1 - 1e-9)):
-            if worth[np.unique(terms[lows[at]:highs[at]])].sum() >= least:
-                yield int(begins[at])
+        for begin in begins[held[quarter + 8] - held[np.maximum(quarter - 4, 0)] >= least].tolist():
+            low, high = max(begin - width, 0), begin + 2 * width
+            if worth[places.terms[low:high]][places.before[low:high] < low].sum() >= least:
+                yield begin
 
     def passages(terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Places in a run of documents that may hold an item: begin, end, item."""
         known = np.concatenate([[0], np.cumsum(weights[terms])])
-        latents = np.zeros((len(terms) + 1, latent.shape[1]))
-        np.cumsum(latent[terms], axis=0, out=latents[1:])
+        latents = latent[np.pad(terms, (0, SCALES[-1]))]  # term 0 adds nothing
+        places = Postings(terms, size)
         for width, own in groups.items():
             # Passages start every quarter of their width, so some passage holds most of an item.
             # What counts is how much of the item a passage holds, whatever else stands in it.
@@ -197,13 +219,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             ends = np.minimum(begins + width, len(terms))
             inside = known[ends] - known[begins]
             kept = np.flatnonzero(inside >= held_mass * mass[own].min())
+            quarters = latents[:(len(begins) + 3) * (width // 4)].reshape(len(begins) + 3, width // 4, -1).sum(axis=1)
             at_once = max(1, COMPARED_AT_ONCE // len(own))
             for part in np.split(kept, range(at_once, len(kept), at_once)):
-                near = (latents[ends[part]] - latents[begins[part]]) @ goal[own].T >= LATENT_SHARE
+                near = sum(quarters[part + k] for k in range(4)) @ goal[own].T >= LATENT_SHARE
                 near &= inside[part, None] >= held_mass * mass[own]
                 for k in np.flatnonzero(near.any(axis=0)):
-                    for begin in well_covered(terms, begins[part[near[:, k]]], width, own[k]):
-                        yield begin, begin + width, int(own[k])
+                    for begin in well_covered(places, begins[part[near[:, k]]], width, own[k]):
+                        yield begin, begin + width, parts[own[k]][0]
 
     def leaks(terms: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         found: dict[tuple[int, int], tuple] = {}
