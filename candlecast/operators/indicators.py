@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlecast.operators import averages
+
 FEATURE_ORDER = ["RSI", "MOM", "MACD", "MACD_signal", "ADX", "ROC", "STOCH_slowk", "STOCH_slowd",
                  "ULTOSC", "STDDEV", "ATR", "MFI", "OBV", "FI", "last_observed_target",
                  "day_of_week", "hour_of_day", "minute_of_hour"]
@@ -102,7 +104,7 @@ def moving_average(col: str, n: int, matype: int = 0, keys=None) -> Column:
     """Moving average of ``col`` over its last ``n`` rows as a window expression (lookback ``n - 1``).
 
     Types 1 (EMA), 3 (DEMA), 4 (TEMA), 6 (KAMA) and 8 (T3) feed on their own
-    previous value and are not window frames; 7 (MAMA) is not offered.
+    previous value and come from :mod:`candlecast.operators.averages`; 7 (MAMA) is not offered.
     """
     if matype == 0:
         return F.avg(col).over(_last(n, keys))
@@ -122,7 +124,9 @@ def trima_periods(n: int) -> tuple[int, int]:
 
 
 def _smooth(df: DataFrame, src: str, out: str, n: int, matype: int, first_row: int, keys=None) -> DataFrame:
-    """``out`` = moving average of ``src`` (NULL before ``first_row``), as one or two window stages."""
+    """``out`` = moving average of ``src`` (NULL before ``first_row``), as window stages or a pass over each block."""
+    if matype in averages.RECURSIVE_TYPES:
+        return averages.add_averages(df, src, n, {matype: out}, keys)
     if matype == 5:
         first, second = trima_periods(n)
         df = df.withColumn(f"{out}__inner", F.avg(src).over(_last(first, keys)))
@@ -131,20 +135,26 @@ def _smooth(df: DataFrame, src: str, out: str, n: int, matype: int, first_row: i
     return df.withColumn(out, _from_row(first_row, moving_average(src, n, matype, keys)))
 
 
+def _first_average(n: int, matype: int) -> int:
+    return averages.first_row(n, matype) if matype in averages.RECURSIVE_TYPES else n - 1
+
+
 def add_stochastic(df: DataFrame, fastk: int = 5, slowk: int = 3, slowd: int = 3, keys=None,
                    slowk_matype: int = 0, slowd_matype: int = 0) -> DataFrame:
-    """STOCH_slowk and STOCH_slowd (both from row fastk+slowk+slowd-3 for the window types).
+    """STOCH_slowk and STOCH_slowd, both from the row where slow %D starts (fastk+slowk+slowd-3 for the window types).
 
     ``K = 100 (c - min low) / (max high - min low)`` over ``fastk`` rows, 0 on
     a zero range; slow %K smooths K and slow %D smooths slow %K with the
-    given moving-average types (0 simple, 2 weighted, 5 triangular).
+    given moving-average types (0 simple, 2 weighted, 5 triangular, or one of
+    :data:`candlecast.operators.averages.RECURSIVE_TYPES`).
     """
     lo = F.min("low").over(_last(fastk, keys))
     hi = F.max("high").over(_last(fastk, keys))
     k = F.when(hi - lo == 0, F.lit(0.0)).otherwise((F.col("close") - lo) / (hi - lo) * 100.0)
-    first = fastk + slowk + slowd - 3
+    first_k = fastk - 1 + _first_average(slowk, slowk_matype)
+    first = first_k + _first_average(slowd, slowd_matype)
     out = df.withColumn("__k", _from_row(fastk - 1, k))
-    out = _smooth(out, "__k", "__slowk", slowk, slowk_matype, fastk + slowk - 2, keys)
+    out = _smooth(out, "__k", "__slowk", slowk, slowk_matype, first_k, keys)
     out = _smooth(out, "__slowk", "__slowd", slowd, slowd_matype, first, keys)
     return (out.withColumn("STOCH_slowk", _from_row(first, F.col("__slowk")))
             .withColumn("STOCH_slowd", _from_row(first, F.col("__slowd")))

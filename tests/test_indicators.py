@@ -146,4 +146,4 @@ def test_stochastic_weighted_and_triangular_smoothers(spark):
                 assert abs(r[0] - want_k[t]) < 1e-9 and abs(r[1] - want_d[t]) < 1e-9
     import pytest
     with pytest.raises(NotImplementedError):
-        ind.add_stochastic(df, slowk_matype=1)
+        ind.add_stochastic(df, slowk_matype=7)
