@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +15,22 @@ def with_trade_date(trades: DataFrame) -> DataFrame:
 
 
 def archive_trades(trades: DataFrame, path: str) -> None:
-    """Write trades partitioned by date; each date written is replaced whole.
+    """Merge trades by ``seq`` into an archive partitioned by date.
 
-    Rewriting the same input replaces every touched date with the same rows,
-    so a repeated run leaves the archive unchanged.
+    A trade archived before under the same ``seq`` and date is replaced; all others stay.  So a few late
+    trades can be added to a full date, and a repeated run leaves the archive unchanged.  Only the dates
+    of ``trades`` are rewritten, each moved into place once it is complete.  One writer at a time.
     """
-    (with_trade_date(trades).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    new = with_trade_date(trades)
+    try:
+        held = trades.sparkSession.read.parquet(path).select("date", *TRADE_COLUMNS)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        same_dates = held.join(new.select("date").distinct(), "date", "left_semi")
+        new = new.unionByName(same_dates.join(new.select("date", "seq"), ["date", "seq"], "left_anti"))
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
 
