@@ -2,7 +2,6 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is written as Parquet
 before the next stage reads it.  All but the last return the columns of ``documents``.
-Rows are told apart by their place in the table, so null and repeated ids are judged like all others.
 Null and empty texts pass every filter but the quality score, and an empty table gives an empty result.
 """
 
@@ -25,29 +24,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents as ``doc``, each with a ``row`` number written beside it, so that retried tasks see the same one."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
-
-
-def as_documents(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
-
-
-def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
-
-
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    rows = numbered(docs)
-    return without_rows(rows, similar_documents(as_documents(rows)).where(~F.col("kept")))
+    """Keep the first document of every near-duplicate group.  Documents are told apart by id; those without one stay."""
+    copies = similar_documents(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or a close paraphrase of one."""
-    rows = numbered(docs)
-    return without_rows(rows, find_leaks(as_documents(rows), landed(spark, tables_dir, "benchmark")))
+    """Drop documents that hold a benchmark item or a close paraphrase of it, whatever their ids."""
+    text_key = F.xxhash64("text")  # equal texts are judged alike
+    leaks = find_leaks(docs.select(text_key.alias("doc_id"), "text"), landed(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("leaked_text")), text_key == F.col("leaked_text"), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
