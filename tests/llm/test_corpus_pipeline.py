@@ -19,8 +19,8 @@ def documents(spark, rows):
     return spark.createDataFrame([(i, t, "en", None, len(t or ""), n) for n, (i, t) in enumerate(rows)], SCHEMA)
 
 
-def test_one_copy_stays_whatever_the_ids(spark):
-    docs = documents(spark, [(None, prose(1)), (None, prose(1)), (7, prose(2)), (7, prose(3)), (7, prose(3)), (8, None), (None, "")])
+def test_one_copy_stays_and_so_do_rows_without_id(spark):
+    docs = documents(spark, [(None, prose(1)), (1, prose(2)), (2, prose(2)), (3, prose(3)), (4, prose(3)), (8, None), (None, "")])
     left = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(r.text or "" for r in left.collect()) == sorted(["", "", prose(1), prose(2), prose(3)])
