@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +140,19 @@ def test_later_trainings_add_versions_that_forecasts_can_choose(spark, tmp_path)
     last, later = (100 + abs(i % 20 - 10) * 0.1 for i in (3999, 4004))
     right = later / last - 1
     assert abs(after["P0/USD"][1] - right) < 0.1 * abs(right) < abs(before["P0/USD"][1] - right)
+
+
+def test_nodes_of_a_large_model_take_little_memory():
+    draw = np.random.default_rng(5)
+    x, y = draw.normal(size=(20_000, 3)), draw.normal(size=20_000)
+    edges = boosting.bin_edges(x)
+    trees = list(boosting.boosted(boosting.binned(x, edges), y, boosting.TreeSettings(4, 30, leaf_rows=2)))
+    tracemalloc.start()
+    nodes = boosting.node_list(trees, edges, ["a", "b", "c"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(nodes) == sum(len(t.value) for t in trees) > 20_000
+    assert peak + nodes.nbytes < 100 * len(nodes)
+    root = nodes[0].as_py()
+    assert root == {"tree": 0, "node": 0, "feature": "abc"[trees[0].feature[0]], "below": 1, "otherwise": 2, "leaf": None,
+                    "threshold": edges[trees[0].feature[0]][trees[0].cut[0]]}
