@@ -12,6 +12,7 @@ as they are, and high bits, stored in unary, and takes about two bits plus
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +30,10 @@ BLOCK_IDS = 1 << 20
 SAMPLE_EVERY = 256
 REMEMBERED_WORDS = 1_000_000
 BETWEEN_WORDS = np.isin(np.arange(256), [10, 32])
+JOINED_WORDS = 256
+PIECE_END = "</w>"
+# Letters, and perhaps ASCII punctuation after them, which is a piece of its own.
+PLAIN_WORD = re.compile(r"[^\W\d_]+([!-/:-@\[-`{-~]*)")
 BLOCK_SCHEMA = ("part int, part_start long, n_ids long, id_bytes int, ids binary, doc_ids array<long>, "
                 "low_bits int, low binary, high binary, samples array<int>")
 
@@ -79,41 +84,78 @@ class Boundaries:
 class WordEncoder:
     """Token ids of whole texts.  White space never joins a token here, so each distinct word is encoded once.
 
-    Words are known by their 64-bit hashes; ``begins`` and ``counts`` say where a word's ids lie in ``ids``.
+    Words are known by their 64-bit hashes, kept in ascending order in ``known``; ``begins`` and ``counts`` say
+    where a word's ids lie in ``ids``.
     """
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Tokens that end a piece, as long as the vocabulary lets every piece end with one.
+        last = {i: token for token, i in self.tokenizer.get_vocab(False).items() if token.endswith(PIECE_END)}
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_piece[list(last)] = sum(len(token) == len(PIECE_END) + 1 for token in last.values()) == 256
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.begins, self.counts = np.zeros(0, self.dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.dtype)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
+    def single_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
         coded = [c.ids for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.array([len(c) for c in coded], dtype=np.int64)
-        self.place.update(zip(hashes, range(len(self.place), len(self.place) + len(hashes))))
-        self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts) - counts)
-        self.counts = np.append(self.counts, counts)
-        self.ids = np.append(self.ids, np.array([i for c in coded for i in c], dtype=self.dtype))
+        return np.array([i for c in coded for i in c], dtype=self.dtype), np.array([len(c) for c in coded], dtype=np.int64)
+
+    def joined_ids(self, words: list[str], pieces: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``single_ids``, from one text of all words, where each word has at least its number of ``pieces``.
+
+        If the text has no more pieces than that, every word has exactly its number, which tells the words apart.
+        Otherwise each half of the words is tried by itself.
+        """
+        coded, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids, last = np.array(coded.ids, dtype=self.dtype), np.cumsum(pieces)
+        ends = np.flatnonzero(self.ends_piece[ids]) + 1
+        if len(words) == 1:
+            return ids, np.array([len(ids)], dtype=np.int64)
+        if len(ends) != last[-1]:
+            half = len(words) // 2
+            (a, m), (b, n) = self.joined_ids(words[:half], pieces[:half]), self.joined_ids(words[half:], pieces[half:])
+            return np.append(a, b), np.append(m, n)
+        return ids, np.diff(ends[last - 1], prepend=0)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        plain = [PLAIN_WORD.fullmatch(w) for w in words]
+        joined, others = [i for i, m in enumerate(plain) if m], [i for i, m in enumerate(plain) if not m]
+        coded = [self.single_ids([words[i] for i in others])]
+        for at in range(0, len(joined), JOINED_WORDS):
+            some = joined[at:at + JOINED_WORDS]
+            coded.append(self.joined_ids([words[i] for i in some], [1 + bool(plain[i][1]) for i in some]))
+        counts = np.concatenate([c for _, c in coded])
+        hashes, begins = hashes[others + joined], len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, *[ids for ids, _ in coded]])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.begins, self.counts = np.insert(self.begins, at, begins[order]), np.insert(self.counts, at, counts[order])
 
     def places(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every word's place among the known words, and each text's first word (with the end)."""
         hashes, rows, starts = word_hashes(data, offsets, BETWEEN_WORDS, CASED_CODES)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(distinct) > REMEMBERED_WORDS:
+        if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self.forget()
-        known = distinct.tolist()
-        new = [i for i, h in enumerate(known) if h not in self.place]
-        if new:
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[at] != distinct
+        new |= at == len(self.known)
+        if new.any():
             begins = starts[first[new]]
             stops = np.sort(np.append(np.flatnonzero(BETWEEN_WORDS[data]), offsets[1:]))
             ends = stops[np.searchsorted(stops, begins, "right")]
-            self.learn([known[i] for i in new], [data[a:b].tobytes().decode() for a, b in zip(begins, ends)])
-        return np.array([self.place[h] for h in known], dtype=np.int64)[which], rows
+            whole = data.tobytes()
+            self.learn(distinct[new], [whole[a:b].decode() for a, b in zip(begins.tolist(), ends.tolist())])
+            at = np.searchsorted(self.known, distinct)
+        return at[which], rows
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """Ids of each text followed by the end id."""
@@ -129,6 +171,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: bytes) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks beside this one use the other cores
     return WordEncoder(vocabulary)
 
 
