@@ -8,6 +8,7 @@ text can never open or close a turn, and reading back removes it again.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -23,7 +24,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL = re.compile(r"([<\[])(\\*)(\||/?s>|/?INST\])")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?s>|/?INST\])")
 TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
-ENCODED_AT_ONCE = 1 << 20  # characters
+ENCODED_AT_ONCE = 1 << 16  # characters
+READ_AT_ONCE = 256  # conversations
 FORMATTED = "struct<formatted: string, token_ids: array<int>, loss_mask: array<boolean>, loss_spans: array<array<int>>>"
 
 
@@ -39,6 +41,7 @@ def unescape(text: str) -> str:
 def chat_tokenizer(vocabulary: bytes):
     """The tokenizer with this template's marks as tokens of their own and offsets that keep leading spaces."""
     from tokenizers import Tokenizer, processors
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each of its threads would keep memory of its own
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
     tokenizer.add_special_tokens([TURN, TEXT, END])
@@ -70,35 +73,44 @@ def masked(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarra
     return mask, covered
 
 
+def encoded(rendered: list[tuple[str, list[tuple[int, int]]]], vocabulary: bytes) -> pa.Array:
+    """The structs of ``format_turns`` for rendered conversations."""
+    coded = chat_tokenizer(vocabulary).encode_batch([text for text, _ in rendered], add_special_tokens=False)
+    ids, masks, covered = [], [], []
+    for (_, spans), tokens in zip(rendered, coded):
+        mask, own = masked(np.array(tokens.offsets, dtype=np.int64).reshape(-1, 2), spans)
+        ids.append(np.array(tokens.ids, dtype=np.int32))
+        masks.append(mask)
+        covered.append(own)
+    ends = pa.array(np.cumsum([0] + [len(i) for i in ids]), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array([text for text, _ in rendered], pa.string()),
+         pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
+         pa.ListArray.from_arrays(ends, pa.array(np.concatenate(masks))),
+         pa.array(covered, pa.list_(pa.list_(pa.int32())))],
+        ["formatted", "token_ids", "loss_mask", "loss_spans"])
+
+
+def formed(conversations: pa.Array, vocabulary: bytes) -> pa.Array:
+    """Render and encode conversations.
+
+    An encoding takes about 100 times the memory of its text, so only some are held at a time.
+    """
+    parts, held, size = [], [], 0
+    for i in range(len(conversations)):
+        held.append(render(conversations[i].as_py()))
+        size += len(held[-1][0])
+        if size >= ENCODED_AT_ONCE or i == len(conversations) - 1:
+            parts.append(encoded(held, vocabulary))
+            held, size = [], 0
+    return pa.concat_arrays(parts)
+
+
 def format_turns(turns: Column, vocabulary: bytes) -> Column:
     """Struct of the formatted text, its token ids, the loss mask per token and the character spans under it."""
-    def formed(rendered: list[tuple[str, list[tuple[int, int]]]]) -> pa.Array:
-        coded = chat_tokenizer(vocabulary).encode_batch([text for text, _ in rendered], add_special_tokens=False)
-        ids, masks, covered = [], [], []
-        for (_, spans), tokens in zip(rendered, coded):
-            mask, own = masked(np.array(tokens.offsets, dtype=np.int64).reshape(-1, 2), spans)
-            ids.append(np.array(tokens.ids, dtype=np.int32))
-            masks.append(mask)
-            covered.append(own)
-        ends = pa.array(np.cumsum([0] + [len(i) for i in ids]), pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.array([text for text, _ in rendered], pa.string()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(masks))),
-             pa.array(covered, pa.list_(pa.list_(pa.int32())))],
-            ["formatted", "token_ids", "loss_mask", "loss_spans"])
-
     @F.arrow_udf(FORMATTED)
     def form(conversations: pa.Array) -> pa.Array:
-        # An encoding takes about 100 times the memory of its text, so only some are held at a time.
-        parts, held, size = [], [], 0
-        for i in range(len(conversations)):
-            held.append(render(conversations[i].as_py()))
-            size += len(held[-1][0])
-            if size >= ENCODED_AT_ONCE or i == len(conversations) - 1:
-                parts.append(formed(held))
-                held, size = [], 0
-        return pa.concat_arrays(parts)
+        return formed(conversations, vocabulary)
     return form(turns)
 
 
@@ -117,11 +129,14 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: ``turns`` (role and text) and ``loss_text``, all text under the loss mask."""
     @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, loss_text: string>")
     def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [{"turns": [{"role": unescape(r), "text": unescape(t)} for r, t in TURNS.findall(text)],
-                 "loss_text": "".join(unescape(text[a:b]) for a, b in own)}
-                for text, own in zip(texts.to_pylist(), spans.to_pylist())]
         turn = pa.struct([("role", pa.string()), ("text", pa.string())])
-        return pa.array(rows, pa.struct([("turns", pa.list_(turn)), ("loss_text", pa.string())]))
+        parts = []
+        for at in range(0, len(texts), READ_AT_ONCE):
+            some = zip(texts.slice(at, READ_AT_ONCE).to_pylist(), spans.slice(at, READ_AT_ONCE).to_pylist())
+            rows = [{"turns": [{"role": unescape(r), "text": unescape(t)} for r, t in TURNS.findall(text)],
+                     "loss_text": "".join(unescape(text[a:b]) for a, b in own)} for text, own in some]
+            parts.append(pa.array(rows, pa.struct([("turns", pa.list_(turn)), ("loss_text", pa.string())])))
+        return pa.concat_arrays(parts)
     return formatted.select("conv_id", "chat", read("chat.formatted", "chat.loss_spans").alias("back")).select(
         "conv_id", "chat", "back.*")
 
