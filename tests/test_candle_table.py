@@ -62,6 +62,22 @@ def test_jobs_that_share_a_table_keep_their_rows(spark):
     assert {(r.product_id, r.close) for r in table.read(60).collect()} == want
 
 
+def test_placing_a_batch_skips_what_was_placed_before(spark):
+    # Made-up candles: batches of a stream, a numbered write of another job between them, and a replayed batch.
+    table = CandleTable(spark, tempfile.mkdtemp(prefix="places-"))
+    for i in range(5):
+        rows = _rows(spark, [("A", 0, 1, float(i), 0), ("B", 0, i, 1.0, 0)]).drop("write_seq")
+        table.upsert(rows, batch_id=i, window_sec=60, writer="stream", unique_keys=True)
+        if i == 2:
+            table.upsert(_rows(spark, [("A", 0, 1, 50.0, 70)]), window_sec=60, seq_col="write_seq", writer="log")
+    later = table._writes_above(table._last_place, None)
+    assert later.collect() == []
+    scan = later._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() == 0
+    table.upsert(_rows(spark, [("A", 0, 1, 3.0, 0)]).drop("write_seq"), batch_id=3, window_sec=60, writer="stream")
+    assert [r.close for r in table.read(60).filter("product_id = 'A'").collect()] == [4.0]
+
+
 def test_a_second_repair_finds_no_missing_candles(spark, small_dir, tmp_path):
     from candlecast.plans import ingest
 
